@@ -169,7 +169,8 @@ def filter_detail(detail: DataFrame, filtered: DataFrame) -> DataFrame:
     """Detail rows whose airport and whose airline each occur among the filtered pairs, tested separately."""
     ap = filtered.select("airport").distinct()
     al = filtered.select("airline").distinct()
-    return detail.join(ap, "airport", "left_semi").join(al, "airline", "left_semi")
+    return (detail.join(ap, "airport", "left_semi").join(al, "airline", "left_semi")
+            .select(*detail.columns))
 
 
 def delay_by_hour(detail: DataFrame) -> DataFrame:

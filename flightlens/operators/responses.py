@@ -111,6 +111,18 @@ def scope_to_hubs(responses: DataFrame, hubs: DataFrame) -> DataFrame:
             .select("seq", "pos", "endpoint", "dep_iata", F.to_json("rec").alias("record")))
 
 
+def record_counts(responses: DataFrame) -> DataFrame:
+    """Per response: endpoint, request_code, seq and ``n``, the number of records it carries."""
+    d = with_document(responses)
+    resp = V.field("doc", "response")
+    n = F.coalesce(
+        F.when(V.is_object("doc"),
+               F.when(V.is_array(resp), F.size(F.try_variant_get(resp, "$", "array<variant>")))
+               .when(V.is_object(resp), F.lit(1))),
+        F.lit(0)).cast("long")
+    return d.select("endpoint", "request_code", "seq", n.alias("n"))
+
+
 def collection_counts(responses: DataFrame) -> DataFrame:
     """Responses, records and empty responses per feed and requested hub.
 
@@ -118,14 +130,7 @@ def collection_counts(responses: DataFrame) -> DataFrame:
     repeated landings of one ``seq`` are collapsed by a map-side-combined
     aggregation before the per-hub totals.
     """
-    d = with_document(responses.where(F.col("endpoint").isin(*FEEDS)))
-    resp = V.field("doc", "response")
-    n = F.coalesce(
-        F.when(V.is_object("doc"),
-               F.when(V.is_array(resp), F.size(F.try_variant_get(resp, "$", "array<variant>")))
-               .when(V.is_object(resp), F.lit(1))),
-        F.lit(0)).cast("long")
-    per_seq = (d.select("endpoint", "request_code", "seq", n.alias("n"))
+    per_seq = (record_counts(responses.where(F.col("endpoint").isin(*FEEDS)))
                .groupBy("endpoint", "request_code", "seq").agg(F.max("n").alias("n")))
     return (per_seq.groupBy("endpoint", "request_code")
             .agg(F.count("*").alias("n_responses"),

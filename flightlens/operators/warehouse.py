@@ -368,7 +368,8 @@ def resolve_keys(prepared: DataFrame, airports: DataFrame, airlines: DataFrame,
 # Quarantine, counts, audits
 # ---------------------------------------------------------------------------
 
-def quarantine(prepared: DataFrame, airports_raw: DataFrame, airlines_raw: DataFrame) -> DataFrame:
+def quarantine(prepared: DataFrame, airports_raw: DataFrame | None = None,
+               airlines_raw: DataFrame | None = None) -> DataFrame:
     """Rejected raw records with the reason, for inspection and replay."""
     rej = prepared.where(F.col("outcome") == "rejected").select(
         "flight_iata", "dep_time_utc", F.lit("delays_raw").alias("source"), F.lit(None).cast("string").alias("code"),
@@ -380,8 +381,11 @@ def quarantine(prepared: DataFrame, airports_raw: DataFrame, airlines_raw: DataF
                          F.lit(None).cast("string").alias("dep_time_utc"), F.lit(name).alias("source"),
                          F.col("iata_code").alias("code"), F.lit("code longer than 8 characters").alias("reason"),
                          "payload")
-    return rej.unionByName(bad_lookups(airports_raw, "airports_raw")).unionByName(
-        bad_lookups(airlines_raw, "airlines_raw"))
+    out = rej
+    for raw, name in ((airports_raw, "airports_raw"), (airlines_raw, "airlines_raw")):
+        if raw is not None:
+            out = out.unionByName(bad_lookups(raw, name))
+    return out
 
 
 def load_counts(prepared: DataFrame, airports_raw: DataFrame, airlines_raw: DataFrame) -> DataFrame:

@@ -62,13 +62,20 @@ class TableStore:
         return self._latest()[1]
 
     # -- reads -----------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The published version of a table; an absent table reads as empty with its schema."""
-        schema = schemas.ALL_TABLES[name]
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The published version of a table; an absent table reads as empty with its schema.
+
+        Tables outside the fixed set read with the schema they were written with.
+        """
+        schema = schema or schemas.ALL_TABLES.get(name)
         path = self.tables().get(name)
         if path is None:
+            if schema is None:
+                raise KeyError(f"table {name!r} was never written and has no fixed schema")
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(path)
+        if schema is None:
+            return df
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writes ----------------------------------------------------------
@@ -79,9 +86,10 @@ class TableStore:
         token = uuid.uuid4().hex[:12]
         rows = []
         for name, df in tables.items():
-            schema = schemas.ALL_TABLES[name]
+            schema = schemas.ALL_TABLES.get(name)
             path = f"{self.root}/{name}/v{version:08d}-{token}"
-            out = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            out = df if schema is None else df.select(
+                [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
             part = _PARTITIONED.get(name)
             writer = out
             if part == "dep_date":
