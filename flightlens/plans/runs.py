@@ -24,7 +24,7 @@ from flightlens.plans import report as RP
 from flightlens.plans import train as TR
 from flightlens.plans import workspace as WS
 from flightlens.sources.store import TableStore
-from flightlens.sources.tables import read_table, read_tables, table_path
+from flightlens.sources.tables import landed_glob, read_table, read_tables
 from flightlens.streaming import jobs as ST
 
 # Freshness check time and limit of the lookup refresh plan.
@@ -158,7 +158,8 @@ def _seeded_store(spark, folder, name, tables) -> TableStore:
 def ingest_stream(spark, folder):
     _prep(spark)
     store = _seeded_store(spark, folder, "ingest", S.RAW_TABLES)
-    q = ST.ingest_stream(spark, table_path(folder, "api_responses"), store, store.root + "/_checkpoint")
+    q = ST.ingest_stream(spark, landed_glob(folder, "api_responses"), store, store.root + "/_checkpoint",
+                         base_path=folder)
     q.awaitTermination()
     return RM.as_collections({t: store.read(t) for t in S.RAW_TABLES})
 
@@ -166,7 +167,8 @@ def ingest_stream(spark, folder):
 def refresh_stream(spark, folder):
     _prep(spark)
     store = _seeded_store(spark, folder, "refresh", (*S.RAW_TABLES, *WAREHOUSE))
-    q = ST.refresh_stream(spark, table_path(folder, "api_responses"), store, store.root + "/_checkpoint")
+    q = ST.refresh_stream(spark, landed_glob(folder, "api_responses"), store, store.root + "/_checkpoint",
+                          base_path=folder)
     q.awaitTermination()
     t = {n: store.read(n) for n in WAREHOUSE}
     return W.facts_with_codes(t["flight_delays"], t["flights"], t["airports"], t["airlines"])
@@ -175,8 +177,8 @@ def refresh_stream(spark, folder):
 def collection_counts_stream(spark, folder):
     _prep(spark)
     store = TableStore(spark, WS.fresh(spark, "collection-counts"))
-    q = ST.collection_counts_stream(spark, table_path(folder, "api_responses"), store,
-                                    store.root + "/_checkpoint")
+    q = ST.collection_counts_stream(spark, landed_glob(folder, "api_responses"), store,
+                                    store.root + "/_checkpoint", base_path=folder)
     q.awaitTermination()
     return store.read("collection_counts").select("endpoint", "request_code", "n_responses", "n_records",
                                                   "n_empty")
@@ -186,8 +188,8 @@ def pair_summary_stream(spark, folder):
     _prep(spark)
     t = read_tables(spark, folder, "flights", "airports", "airlines")
     store = TableStore(spark, WS.fresh(spark, "pair-summary"))
-    q = ST.pair_summary_stream(spark, table_path(folder, "flight_delays"), t["flights"], t["airports"],
-                               t["airlines"], store, store.root + "/_checkpoint")
+    q = ST.pair_summary_stream(spark, landed_glob(folder, "flight_delays"), t["flights"], t["airports"],
+                               t["airlines"], store, store.root + "/_checkpoint", base_path=folder)
     q.awaitTermination()
     return (store.read("pair_summary")
             .select("airport", "airport_name", "airline", "airline_name", "nb_vols", "avg_delay")

@@ -10,6 +10,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def landed_glob(folder: str, name: str) -> str:
+    """A glob naming exactly one landed table file, for file stream sources.
+
+    The stream source treats a plain path as its partition base, which must
+    be a directory; a glob lets the folder be the base instead.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table, projected and cast to its fixed schema."""
     schema = schemas.ALL_TABLES[name]
