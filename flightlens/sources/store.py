@@ -36,6 +36,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._state: tuple[int, dict[str, str], set[str]] | None = None
 
     # -- manifests -------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
@@ -45,6 +46,16 @@ class TableStore:
             return None
 
     def _latest(self) -> tuple[int, dict[str, str], set[str]]:
+        """Newest version, table paths and tags; read once, then kept current by ``write``."""
+        if self._state is None:
+            self._state = self._read_state()
+        return self._state
+
+    def refresh(self) -> None:
+        """Forget the cached manifest state, e.g. after another process wrote."""
+        self._state = None
+
+    def _read_state(self) -> tuple[int, dict[str, str], set[str]]:
         m = self._manifests()
         if m is None:
             return 0, {}, set()
@@ -102,4 +113,7 @@ class TableStore:
             rows.append((version, None, None, tag))
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/{version:012d}-{token}"))
+        _, paths, tags = self._latest()
+        paths = {**paths, **{name: path for _, name, path, _ in rows if name}}
+        self._state = (version, paths, tags | ({tag} if tag else set()))
         return version
