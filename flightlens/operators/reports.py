@@ -178,6 +178,28 @@ def delay_by_hour(detail: DataFrame) -> DataFrame:
     return detail.groupBy("dep_hour").agg(F.avg("delay").alias("delay"))
 
 
+def hourly_profile(flight_delays: DataFrame, flights: DataFrame, airports: DataFrame, airlines: DataFrame,
+                   filtered: DataFrame) -> DataFrame:
+    """``delay_by_hour(filter_detail(delay_detail(...), filtered))`` computed from per-flight partial sums.
+
+    Facts are reduced to (flight, hour) count and sum before the flight
+    join (map-side combined), the airport and airline filters are applied
+    to those partial rows, and the hourly mean is the exact integer sum
+    over the count, so the result equals the row-weighted mean.
+    """
+    part = (flight_delays.where(F.col("total_delay").isNotNull())
+            .groupBy("flight_id", F.hour("dep_time_utc").cast("int").alias("dep_hour"))
+            .agg(F.count("*").alias("n"), F.sum(F.col("total_delay").cast("long")).alias("s")))
+    ap, al = _dims(airports, airlines)
+    j = (part.join(flights.select("flight_id", "dep_airport_id", "airline_id"), "flight_id")
+         .join(ap.select("dep_airport_id", "airport"), "dep_airport_id")
+         .join(al.select("airline_id", "airline"), "airline_id"))
+    kept = (j.join(filtered.select("airport").distinct(), "airport", "left_semi")
+            .join(filtered.select("airline").distinct(), "airline", "left_semi"))
+    return (kept.groupBy("dep_hour").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+            .select("dep_hour", (F.col("s") / F.col("n")).cast("double").alias("delay")))
+
+
 def filter_options(pairs: DataFrame) -> DataFrame:
     """Filter choices (airport and airline labels) and scoring codes, from the unfiltered summary."""
     lab = label_pairs(pairs)

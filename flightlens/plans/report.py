@@ -32,7 +32,6 @@ def delay_report(flight_delays: DataFrame, flights: DataFrame, airports: DataFra
     labelled = P.label_pairs(pairs)
     filtered = P.filter_pairs(labelled, filters.airports, filters.search, filters.airlines,
                               filters.lo, filters.hi).cache()
-    detail = P.filter_detail(P.delay_detail(flight_delays, flights, airports, airlines), filtered)
     panels = {
         "kpis": P.kpis(filtered),
         "delay_by_airport": P.delay_by_airport(filtered),
@@ -41,7 +40,7 @@ def delay_report(flight_delays: DataFrame, flights: DataFrame, airports: DataFra
         "worst_pairs": P.worst_pairs(filtered, filters.top_k),
         "rank_airports": P.rank_airports(filtered),
         "rank_airlines": P.rank_airlines(filtered),
-        "delay_by_hour": P.delay_by_hour(detail),
+        "delay_by_hour": P.hourly_profile(flight_delays, flights, airports, airlines, filtered),
     }
     base = out_dir.rstrip("/")
     for name, df in panels.items():

@@ -367,7 +367,9 @@ def filter_detail(spark, folder):
 
 
 def delay_by_hour(spark, folder):
-    return P.delay_by_hour(P.filter_detail(_detail(spark, folder), _report_pairs(spark, folder)))
+    t = _warehouse(spark, folder)
+    return P.hourly_profile(t["flight_delays"], t["flights"], t["airports"], t["airlines"],
+                            _report_pairs(spark, folder))
 
 
 def filter_options(spark, folder):

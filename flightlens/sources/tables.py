@@ -19,11 +19,30 @@ def landed_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
+# Tables whose rows carry JSON text to parse; a scan of few large row groups
+# would otherwise parse on a few cores only.
+JSON_TABLES = {"api_responses", "delays_raw", "flights_raw", "airports_raw", "airlines_raw"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it has fewer partitions than cores.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small table stored as one row group would otherwise run every
+    per-row parse in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One landed table, projected and cast to its fixed schema."""
     schema = schemas.ALL_TABLES[name]
     df = spark.read.parquet(table_path(folder, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread(df) if name in JSON_TABLES else df
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

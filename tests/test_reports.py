@@ -50,6 +50,8 @@ def test_six_fact_example(spark, six):
     assert detail.count() == 6
     hours = {r.dep_hour: r.delay for r in P.delay_by_hour(detail).collect()}
     assert math.isclose(hours[8], 130 / 3) and hours[9] == 45.0 and hours[10] == 40.0
+    fast = {r.dep_hour: r.delay for r in P.hourly_profile(*six, fp).collect()}
+    assert fast.keys() == hours.keys() and all(math.isclose(fast[h], hours[h]) for h in hours)
 
 
 def test_empty_selection_gives_zero_kpis(spark, six):
@@ -103,6 +105,8 @@ CASES = [
     ("delay_by_hour", Q.DELAY_BY_HOUR_SQL,
      lambda t: P.delay_by_hour(P.filter_detail(P.delay_detail(*t),
                                                P.filter_pairs(P.label_pairs(P.pair_summary(*t)), lo=20, hi=60)))),
+    ("hourly_profile", Q.DELAY_BY_HOUR_SQL,
+     lambda t: P.hourly_profile(*t, P.filter_pairs(P.label_pairs(P.pair_summary(*t)), lo=20, hi=60))),
     ("filter_options", Q.FILTER_OPTIONS_SQL, lambda t: P.filter_options(P.pair_summary(*t))),
     ("delay_bounds", Q.DELAY_BOUNDS_SQL, lambda t: P.delay_bounds(P.pair_summary(*t))),
 ]
