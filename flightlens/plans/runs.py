@@ -143,21 +143,25 @@ def merge_raw_airlines(spark, folder):
     return _merge_one(spark, folder, "airlines_raw", RM.merge_raw_airlines)
 
 
-def collect_feeds(spark, folder):
-    log = _log(spark, folder)
-    raw = read_tables(spark, folder, *S.RAW_TABLES)
-    return C.collect_feeds(log, raw, TableStore(spark, WS.fresh(spark, "collect")))
-
-
-def _seeded_store(spark, folder, name, tables) -> TableStore:
+def _seeded_store(spark, folder, name, raw=(), warehouse=()) -> TableStore:
+    """A fresh store holding the landed raw and warehouse tables as its current state."""
     store = TableStore(spark, WS.fresh(spark, name))
-    store.write(read_tables(spark, folder, *tables))
+    if raw:
+        C.seed_raw(store, read_tables(spark, folder, *raw))
+    if warehouse:
+        store.write(read_tables(spark, folder, *warehouse))
     return store
 
 
+def collect_feeds(spark, folder):
+    _prep(spark)
+    store = _seeded_store(spark, folder, "collect", raw=S.RAW_TABLES)
+    return C.collect_feeds(_log(spark, folder), store)
+
+
 def ingest_stream(spark, folder):
     _prep(spark)
-    store = _seeded_store(spark, folder, "ingest", S.RAW_TABLES)
+    store = _seeded_store(spark, folder, "ingest", raw=S.RAW_TABLES)
     q = ST.ingest_stream(spark, landed_glob(folder, "api_responses"), store, store.root + "/_checkpoint",
                          base_path=folder)
     q.awaitTermination()
@@ -166,7 +170,7 @@ def ingest_stream(spark, folder):
 
 def refresh_stream(spark, folder):
     _prep(spark)
-    store = _seeded_store(spark, folder, "refresh", (*S.RAW_TABLES, *WAREHOUSE))
+    store = _seeded_store(spark, folder, "refresh", raw=S.RAW_TABLES, warehouse=WAREHOUSE)
     q = ST.refresh_stream(spark, landed_glob(folder, "api_responses"), store, store.root + "/_checkpoint",
                           base_path=folder)
     q.awaitTermination()
@@ -279,17 +283,15 @@ def upsert_flight_delays(spark, folder):
 def load_warehouse(spark, folder):
     _prep(spark)
     raw = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
-    current = read_tables(spark, folder, *WAREHOUSE)
-    return L.load_warehouse(raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"], current,
-                            TableStore(spark, WS.fresh(spark, "load")))
+    store = _seeded_store(spark, folder, "load", warehouse=WAREHOUSE)
+    return L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"])
 
 
 def rebuild_warehouse(spark, folder):
     _prep(spark)
     raw = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
-    empty = {n: spark.createDataFrame([], S.ALL_TABLES[n]) for n in WAREHOUSE}
-    return L.load_warehouse(raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"], empty,
-                            TableStore(spark, WS.fresh(spark, "rebuild")))
+    store = TableStore(spark, WS.fresh(spark, "rebuild"))
+    return L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"])
 
 
 def assign_keys(spark, folder):

@@ -1,12 +1,18 @@
 """A versioned Parquet table store with all-or-nothing publication.
 
-Each write puts every table of a commit into a fresh directory, then
+Each write puts the tables of a commit into fresh directories, then
 publishes one small manifest naming those directories.  Readers resolve a
-table through the newest manifest that names it, so they see a whole old
-or a whole new version and never a mix, and a job that dies half-way
-leaves only unreferenced directories.  A manifest may carry a tag (a
-stream's batch id, say) so a replayed batch can tell it already committed.
-The store assumes one writer at a time.
+table through the manifests, so they see a whole old or a whole new
+version and never a mix, and a job that dies half-way leaves only
+unreferenced directories.  A manifest may carry a tag (a stream's batch
+id, say) so a replayed batch can tell it already committed.
+
+Large tables are partitioned: raw feed documents by the departure day in
+their key, facts by departure date.  A write may replace only some
+partitions of such a table; the others carry over from the previous
+version, so a batch of recent records rewrites recent days and not the
+whole history.  A full write replaces the table.  The store assumes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,20 +29,40 @@ from flightlens import schemas
 _MANIFEST = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("table_name", T.StringType()),
+    T.StructField("part", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("tag", T.StringType()),
 ])
 
-# Tables written partitioned by departure date, for partition pruning and
-# date-bounded rewrites.
-_PARTITIONED = {"flight_delays": "dep_date"}
+# A manifest row with this part resets a table: earlier partitions no longer count.
+_RESET = "*"
+NO_DAY = "none"
+
+
+def departure_day(dep_time_text: Column) -> Column:
+    """Partition value of a raw feed document: the 'yyyy-MM-dd' its departure time starts with, else 'none'."""
+    return F.coalesce(F.when(dep_time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
+                             F.substring(dep_time_text, 1, 10)), F.lit(NO_DAY))
+
+
+def departure_date(dep_time: Column) -> Column:
+    """Partition value of a fact: its UTC departure date."""
+    return F.coalesce(F.date_format(dep_time, "yyyy-MM-dd"), F.lit(NO_DAY))
+
+
+# Partition column and how to derive it, per partitioned table.
+PARTITIONS = {
+    "delays_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"))),
+    "flights_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"))),
+    "flight_delays": ("dep_date", lambda df: departure_date(F.col("dep_time_utc"))),
+}
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state: tuple[int, dict[str, str], set[str]] | None = None
+        self._state: tuple[int, dict[str, dict[str, str]], set[str]] | None = None
 
     # -- manifests -------------------------------------------------------
     def _manifests(self) -> DataFrame | None:
@@ -45,8 +71,8 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def _latest(self) -> tuple[int, dict[str, str], set[str]]:
-        """Newest version, table paths and tags; read once, then kept current by ``write``."""
+    def _latest(self) -> tuple[int, dict[str, dict[str, str]], set[str]]:
+        """Newest version, partition paths per table, and tags; read once, then kept current by ``write``."""
         if self._state is None:
             self._state = self._read_state()
         return self._state
@@ -55,43 +81,63 @@ class TableStore:
         """Forget the cached manifest state, e.g. after another process wrote."""
         self._state = None
 
-    def _read_state(self) -> tuple[int, dict[str, str], set[str]]:
+    def _read_state(self):
         m = self._manifests()
         if m is None:
             return 0, {}, set()
-        rows = (m.groupBy("table_name")
-                .agg(F.max_by("path", "version").alias("path"), F.max("version").alias("version"))
-                .collect())
-        tags = {r.tag for r in m.select("tag").where(F.col("tag").isNotNull()).distinct().collect()}
-        version = max((r.version for r in rows), default=0)
-        return version, {r.table_name: r.path for r in rows if r.table_name}, tags
+        rows = sorted(m.collect(), key=lambda r: r.version)
+        tables: dict[str, dict[str, str]] = {}
+        tags, version = set(), 0
+        for r in rows:
+            version = max(version, r.version)
+            if r.tag:
+                tags.add(r.tag)
+            if not r.table_name:
+                continue
+            if r.part == _RESET:
+                tables[r.table_name] = {}
+            else:
+                tables.setdefault(r.table_name, {})[r.part] = r.path
+        return version, tables, tags
 
     def has_tag(self, tag: str) -> bool:
         return tag in self._latest()[2]
 
-    def tables(self) -> dict[str, str]:
+    def tables(self) -> dict[str, dict[str, str]]:
         return self._latest()[1]
 
+    def partitions(self, name: str) -> list[str]:
+        return sorted(self.tables().get(name, {}))
+
     # -- reads -----------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The published version of a table; an absent table reads as empty with its schema.
+    def read(self, name: str, schema: T.StructType | None = None,
+             partitions: list[str] | None = None) -> DataFrame:
+        """The published version of a table, or of some of its partitions.
 
-        Tables outside the fixed set read with the schema they were written with.
+        An absent table reads as empty with its fixed schema; tables outside
+        the fixed set read with the schema they were written with.
         """
         schema = schema or schemas.ALL_TABLES.get(name)
-        path = self.tables().get(name)
-        if path is None:
-            if schema is None:
-                raise KeyError(f"table {name!r} was never written and has no fixed schema")
+        parts = self.tables().get(name)
+        if parts is None and schema is None:
+            raise KeyError(f"table {name!r} was never written and has no fixed schema")
+        paths = [p for k, p in sorted((parts or {}).items()) if partitions is None or k in set(partitions)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(*paths)
         if schema is None:
             return df
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writes ----------------------------------------------------------
-    def write(self, tables: dict[str, DataFrame], tag: str | None = None) -> int:
-        """Write the tables to fresh directories and publish them together."""
+    def write(self, tables: dict[str, DataFrame], tag: str | None = None,
+              partial: set[str] | frozenset = frozenset()) -> int:
+        """Write the tables to fresh directories and publish them together.
+
+        Tables named in ``partial`` replace only the partitions present in
+        the given rows; the others replace the whole table.
+        """
         version, _, _ = self._latest()
         version += 1
         token = uuid.uuid4().hex[:12]
@@ -101,19 +147,40 @@ class TableStore:
             path = f"{self.root}/{name}/v{version:08d}-{token}"
             out = df if schema is None else df.select(
                 [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            part = _PARTITIONED.get(name)
-            writer = out
-            if part == "dep_date":
-                writer = out.withColumn("dep_date", F.to_date("dep_time_utc"))
-                writer.write.mode("errorifexists").partitionBy("dep_date").parquet(path)
+            if name not in partial:
+                rows.append((version, name, _RESET, None, None))
+            if name in PARTITIONS:
+                col, derive = PARTITIONS[name]
+                out.withColumn(col, derive(out)).write.mode("errorifexists").partitionBy(col).parquet(path)
+                for value in self._written_partitions(path, col):
+                    rows.append((version, name, value, f"{path}/{col}={value}", None))
             else:
-                writer.write.mode("errorifexists").parquet(path)
-            rows.append((version, name, path, tag))
-        if not rows:
-            rows.append((version, None, None, tag))
+                out.write.mode("errorifexists").parquet(path)
+                rows.append((version, name, "", path, None))
+        rows.append((version, None, None, None, tag))
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/{version:012d}-{token}"))
-        _, paths, tags = self._latest()
-        paths = {**paths, **{name: path for _, name, path, _ in rows if name}}
-        self._state = (version, paths, tags | ({tag} if tag else set()))
+        _, tabs, tags = self._latest()
+        tabs = {k: dict(v) for k, v in tabs.items()}
+        for _, name, part, p, _ in rows:
+            if not name:
+                continue
+            if part == _RESET:
+                tabs[name] = {}
+            else:
+                tabs.setdefault(name, {})[part] = p
+        self._state = (version, tabs, tags | ({tag} if tag else set()))
         return version
+
+    def _written_partitions(self, path: str, col: str) -> list[str]:
+        """Partition values a write produced, from the file listing of its directory."""
+        try:
+            files = self.spark.read.parquet(path).inputFiles()
+        except AnalysisException:
+            return []
+        values = set()
+        for f in files:
+            for seg in f.split("/"):
+                if seg.startswith(col + "="):
+                    values.add(seg[len(col) + 1:])
+        return sorted(values)

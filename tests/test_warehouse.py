@@ -68,9 +68,8 @@ def _facts_key(r):
 
 def test_rebuild_from_raw(spark, folder):
     raw = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
-    empty = {n: spark.createDataFrame([], S.ALL_TABLES[n]) for n in WAREHOUSE}
     store = TableStore(spark, WS.fresh(spark, "test-rebuild"))
-    got = L.load_warehouse(raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"], empty, store).collect()
+    got = L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"]).collect()
     want = brute.rebuild_facts([(r["flight_iata"], r["dep_time_utc"], r["payload"], r["meta"])
                                 for r in rows_of(folder, "delays_raw")])
     assert len(got) == len(want)
@@ -86,16 +85,13 @@ def test_rebuild_from_raw(spark, folder):
 
 def test_reload_changes_nothing(spark, folder):
     raw = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
-    current = read_tables(spark, folder, *WAREHOUSE)
-    first = TableStore(spark, WS.fresh(spark, "test-load-1"))
-    L.load_warehouse(raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"], current, first)
-    once = {n: first.read(n) for n in WAREHOUSE}
-    second = TableStore(spark, WS.fresh(spark, "test-load-2"))
-    L.load_warehouse(raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"], once, second)
+    store = TableStore(spark, WS.fresh(spark, "test-load"))
+    store.write(read_tables(spark, folder, *WAREHOUSE))
+    L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"])
+    once = {n: sorted(map(tuple, store.read(n).collect()), key=repr) for n in WAREHOUSE}
+    L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"])
     for n in WAREHOUSE:
-        a = sorted(map(tuple, once[n].collect()), key=repr)
-        b = sorted(map(tuple, second.read(n).collect()), key=repr)
-        assert a == b, n
+        assert once[n] == sorted(map(tuple, store.read(n).collect()), key=repr), n
 
 
 def test_upsert_airports_latest_non_null(spark):
