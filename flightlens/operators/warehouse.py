@@ -282,8 +282,8 @@ def build_flights(current: DataFrame, airports: DataFrame, airlines: DataFrame,
     usable record and never change afterwards.
     """
     cur = flights_with_codes(current, airports, airlines)
-    cur_keys = cur.select(F.col("flight_iata").alias("flight_code"), F.col("dep_airport").alias("dep_code"),
-                          F.col("arr_airport").alias("arr_code")).distinct()
+    cur_keys = cur.select(X.nonempty("flight_iata").alias("flight_code"), X.nonempty("dep_airport").alias("dep_code"),
+                          X.nonempty("arr_airport").alias("arr_code")).distinct()
     d = prepared.where(F.col("outcome") != "rejected")
     first = (d.groupBy(*ROUTE)
              .agg(F.min_by(F.struct(F.col("t_flight_icao").alias("flight_icao"),
@@ -315,7 +315,7 @@ def upsert_flight_delays(current: DataFrame, flights: DataFrame, airports: DataF
     """The new fact table: per (flight, departure) the last usable record replaces all values."""
     dep = airports.select(F.col("iata_code").alias("dep_code"), F.col("airport_id").alias("dep_airport_id"))
     arr = airports.select(F.col("iata_code").alias("arr_code"), F.col("airport_id").alias("arr_airport_id"))
-    route_ids = (flights.groupBy("flight_iata", "dep_airport_id", "arr_airport_id")
+    route_ids = (flights.groupBy(X.nonempty("flight_iata").alias("flight_iata"), "dep_airport_id", "arr_airport_id")
                  .agg(F.min("flight_id").alias("flight_id")))
     ok = (prepared.where(F.col("outcome") == "ok")
           .join(dep, "dep_code", "left").join(arr, "arr_code", "left"))

@@ -40,3 +40,27 @@ def test_fact_times_keep_utc(spark):
     store.write({"flight_delays": fd})
     got = store.read("flight_delays").select(F.date_format("dep_time_utc", "yyyy-MM-dd HH:mm").alias("s")).first().s
     assert got == "2026-03-29 01:30"
+
+
+def test_partial_write_keeps_untouched_partitions(spark):
+    from flightlens.plans import collect as C
+    store = TableStore(spark, WS.fresh(spark, "test-partial"))
+    meta = (None, dt.datetime(2026, 1, 1, 12, 0), "feed_delays")
+    # Made-up raw delay documents for the test, on two departure days.
+    docs = [("AF1", "2026-01-01 10:00", '{"flight_iata":"AF1","dep_time_utc":"2026-01-01 10:00","a":1}', meta),
+            ("AF2", "2026-01-02 10:00", '{"flight_iata":"AF2","dep_time_utc":"2026-01-02 10:00","a":2}', meta)]
+    C.seed_raw(store, {"delays_raw": spark.createDataFrame(docs, S.FEED_RAW),
+                       "flights_raw": spark.createDataFrame([], S.FEED_RAW),
+                       "airports_raw": spark.createDataFrame([], S.LOOKUP_RAW),
+                       "airlines_raw": spark.createDataFrame([], S.LOOKUP_RAW)})
+    before = dict(store.tables()["delays_raw"])
+    body = '{"response":[{"flight_iata":"AF1","dep_time_utc":"2026-01-01 10:00","a":5}]}'
+    log = spark.createDataFrame([(1, "delays", "CDG", dt.datetime(2026, 1, 1, 13, 0), body)], S.API_RESPONSES)
+    C.fold_batch(store, log)
+    after = store.tables()["delays_raw"]
+    assert after["2026-01-02"] == before["2026-01-02"]
+    assert after["2026-01-01"] != before["2026-01-01"]
+    got = {r.flight_iata: r.payload for r in store.read("delays_raw").collect()}
+    assert '"a":5' in got["AF1"] and '"a":2' in got["AF2"]
+    fresh = TableStore(spark, store.root)
+    assert fresh.tables()["delays_raw"] == after
