@@ -124,7 +124,7 @@ def _merge_one(spark, folder, table, fn):
     merged = fn(read_table(spark, folder, table), log)
     store = TableStore(spark, WS.fresh(spark, f"merge-{table}"))
     store.write({table: merged})
-    return store.read(table)
+    return store.read(table).select(*S.ALL_TABLES[table].fieldNames())
 
 
 def merge_raw_delays(spark, folder):

@@ -94,6 +94,27 @@ QUARANTINE = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# Order of an observation in a raw merge: known time first by time, current
+# documents before records at the same time, then response number and position.
+OBSERVATION_ORDER = T.StructType([
+    T.StructField("has_time", T.BooleanType()),
+    T.StructField("t", T.TimestampType()),
+    T.StructField("src", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("tb", T.LongType()),
+])
+
+# Raw documents as stored: the fixed columns plus, per field, the order of
+# the observation that set it, and the order of the latest observation.
+# Keeping them makes a merge batch by batch equal one merge of everything.
+ORDER_COLUMNS = [
+    T.StructField("field_ord", T.MapType(T.StringType(), OBSERVATION_ORDER)),
+    T.StructField("doc_ord", OBSERVATION_ORDER),
+]
+FEED_RAW_STORED = T.StructType(FEED_RAW.fields + ORDER_COLUMNS)
+LOOKUP_RAW_STORED = T.StructType(LOOKUP_RAW.fields + ORDER_COLUMNS)
+
 RAW_TABLES = {
     "delays_raw": FEED_RAW,
     "flights_raw": FEED_RAW,
@@ -125,3 +146,12 @@ FEATURES = [
 CATEGORICAL_FEATURES = FEATURES[:3]
 NUMERIC_FEATURES = FEATURES[3:]
 TARGET = "dep_delay"
+
+# Schemas the table store writes and reads.
+STORED_TABLES = {
+    **ALL_TABLES,
+    "delays_raw": FEED_RAW_STORED,
+    "flights_raw": FEED_RAW_STORED,
+    "airports_raw": LOOKUP_RAW_STORED,
+    "airlines_raw": LOOKUP_RAW_STORED,
+}

@@ -117,7 +117,7 @@ class TableStore:
         An absent table reads as empty with its fixed schema; tables outside
         the fixed set read with the schema they were written with.
         """
-        schema = schema or schemas.ALL_TABLES.get(name)
+        schema = schema or schemas.STORED_TABLES.get(name)
         parts = self.tables().get(name)
         if parts is None and schema is None:
             raise KeyError(f"table {name!r} was never written and has no fixed schema")
@@ -143,10 +143,11 @@ class TableStore:
         token = uuid.uuid4().hex[:12]
         rows = []
         for name, df in tables.items():
-            schema = schemas.ALL_TABLES.get(name)
+            schema = schemas.STORED_TABLES.get(name)
             path = f"{self.root}/{name}/v{version:08d}-{token}"
             out = df if schema is None else df.select(
-                [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+                [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in schema.fields])
             if name not in partial:
                 rows.append((version, name, _RESET, None, None))
             if name in PARTITIONS:

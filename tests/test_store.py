@@ -18,8 +18,9 @@ def test_round_trip_and_absent_tables(spark, folder):
     assert store.read("flights").schema == S.FLIGHTS
     store.write(t)
     for n in names:
+        cols = S.ALL_TABLES[n].fieldNames()
         a = sorted(map(repr, t[n].collect()))
-        b = sorted(map(repr, store.read(n).collect()))
+        b = sorted(map(repr, store.read(n).select(*cols).collect()))
         assert a == b, n
 
 
