@@ -158,13 +158,14 @@ def prepare_scoring_input(requests: DataFrame) -> DataFrame:
 def predict_delays(model: PipelineModel, prepared: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Score prepared requests; predictions floor at 0 and are NULL for invalid requests.
 
-    Requests are aligned to the model's feature list before scoring.
+    Requests are aligned to the model's feature list and every row goes
+    through the model in one narrow pass (missing numbers become NaN there
+    and codes unseen in training an all-zero block); invalid rows then get
+    NULL, so no join back to the requests is needed.
     """
     feats = list(features or S.FEATURES)
     aligned = prepared.select("request_id", "is_valid", *feats)
-    scored = model.transform(aligned.where(F.col("is_valid")))
-    preds = scored.select("request_id", F.greatest(F.lit(0.0), F.col("prediction")).alias("predicted_delay"))
-    return (aligned.select("request_id", "is_valid")
-            .join(preds, "request_id", "left")
-            .select("request_id", "is_valid",
-                    F.when(F.col("is_valid"), F.col("predicted_delay")).alias("predicted_delay")))
+    scored = model.transform(aligned)
+    return scored.select("request_id", "is_valid",
+                         F.when(F.col("is_valid"), F.greatest(F.lit(0.0), F.col("prediction")))
+                         .alias("predicted_delay"))

@@ -113,8 +113,12 @@ def test_forest_beats_mean_and_round_trips(spark, data_dir):
           str(r.day_of_week), str(r.month), str(r.duration)) for i, r in enumerate(test.limit(50).collect())],
         "request_id long, airline string, origin_airport string, destination_airport string, "
         "scheduled_dep_hour string, day_of_week string, month string, duration string")
-    feats = M.prepare_scoring_input(prepared.withColumn("requested_at", F.lit(None).cast("timestamp")))
+    # A made-up request with no airline and unreadable numbers.
+    bad = spark.createDataFrame([(999, None, "XXX", "YYY", "abc", "", None, "0")], prepared.schema)
+    feats = M.prepare_scoring_input(prepared.unionByName(bad)
+                                    .withColumn("requested_at", F.lit(None).cast("timestamp")))
     a = {r.request_id: r.predicted_delay for r in M.predict_delays(model, feats).collect()}
     b = {r.request_id: r.predicted_delay for r in M.predict_delays(loaded, feats).collect()}
     assert a == b and all(v is None or v >= 0 for v in a.values())
+    assert a[999] is None and all(a[i] is not None for i in a if i != 999)
     assert MS.load_model(spark, WS.fresh(spark, "test-no-model")) is None
