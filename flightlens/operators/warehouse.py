@@ -201,7 +201,7 @@ def infer_dimension_members(prepared: DataFrame) -> DataFrame:
 
 
 def _dimension_observations(kind: str, current: DataFrame, raw: DataFrame, prepared: DataFrame) -> DataFrame:
-    id_col = "airport_id" if kind == "airport" else "airline_id"
+    """Observations of codes, oldest first by ``rank``: current rows, fitting lookups, usable delay records."""
     cur = current.select(F.col("iata_code").alias("code"), "icao_code", "name", _rank(0).alias("rank"))
     lk = _lookup_rows(raw).where(F.col("has_code") & F.col("fits"))
     look = lk.select(F.col("iata_code").alias("code"), "icao_code", "name",
@@ -222,7 +222,6 @@ def _dimension_observations(kind: str, current: DataFrame, raw: DataFrame, prepa
                  F.col("flight_iata").isNotNull().alias("b0"), F.col("flight_iata").alias("b"),
                  F.col("dep_time_utc").isNotNull().alias("c0"), F.col("dep_time_utc").alias("c"),
                  F.col("o.sub").alias("sub")).alias("rank"))
-    del id_col
     return cur.unionByName(look).unionByName(dl)
 
 

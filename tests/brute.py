@@ -232,3 +232,93 @@ def rebuild_facts(delay_rows):
         if key not in best or order >= best[key][0]:
             best[key] = (order, row)
     return {k: v[1] for k, v in best.items()}
+
+
+def upsert_dimension(current_rows, raw_rows, delay_rows, kind):
+    """Per code: last non-NULL ICAO code and name over current row, fitting lookups, usable delay records."""
+    obs = {}
+    for r in current_rows:
+        obs.setdefault(r["iata_code"], []).append(((0,), r["icao_code"], r["name"]))
+    for r in raw_rows:
+        code = r["iata_code"]
+        if not code:
+            continue
+        p = json.loads(r["payload"])
+        icao, name = _s(p.get("icao_code")), _s(p.get("name"))
+        if len(code) > 8 or (icao is not None and len(icao) > 8):
+            continue
+        t = r["meta"]["collected_at"] if r["meta"] else None
+        obs.setdefault(code, []).append(((1,) + _order_time(t), icao, name))
+    for r in delay_rows:
+        p = json.loads(r["payload"])
+        if validate(p) == "rejected":
+            continue
+        t = r["meta"]["collected_at"] if r["meta"] else None
+        order = (2,) + _order_time(t) + (r["flight_iata"] is not None, r["flight_iata"] or "",
+                                         r["dep_time_utc"] is not None, r["dep_time_utc"] or "")
+        pairs = ([("dep_iata", "dep_icao"), ("arr_iata", "arr_icao")] if kind == "airport"
+                 else [("airline_iata", "airline_icao")])
+        for sub, (cf, icf) in enumerate(pairs):
+            code = _nz(p.get(cf))
+            if code is not None:
+                obs.setdefault(code, []).append((order + (sub,), _text(p.get(icf)), None))
+    out = {}
+    for code, items in obs.items():
+        items.sort(key=lambda x: x[0])
+        icao = name = None
+        for _, i, n in items:
+            icao = i if i is not None else icao
+            name = n if n is not None else name
+        out[code] = (icao, name)
+    return out
+
+
+def load_facts(current: dict, raw_delays, raw_airports, raw_airlines):
+    """Facts after a load onto current tables, as (flight codes, departure, values) rows."""
+    ap_code = {r["airport_id"]: r["iata_code"] for r in current["airports"]}
+    flights = {r["flight_id"]: r for r in current["flights"]}
+    key_of = {}
+    for fid, f in flights.items():
+        key = (_nz(f["flight_iata"]), _nz(ap_code.get(f["dep_airport_id"])), _nz(ap_code.get(f["arr_airport_id"])))
+        key_of[fid] = key
+    first_id = {}
+    for fid, key in key_of.items():
+        first_id[key] = min(first_id.get(key, fid), fid)
+    facts = {}
+    for r in current["flight_delays"]:
+        t = lambda c: as_naive_ts(r[c])
+        facts.setdefault((("id", r["flight_id"]), t("dep_time_utc")), []).append(
+            (r["status"], t("dep_estimated_utc"), t("arr_time_utc"), t("arr_estimated_utc"), r["dep_delay"],
+             r["arr_delay"], r["total_delay"], r["duration"], t("collected_at")))
+    latest = {}
+    for fi, dtu, payload, meta in ((r["flight_iata"], r["dep_time_utc"], r["payload"], r["meta"]) for r in raw_delays):
+        p = json.loads(payload)
+        if validate(p) != "ok":
+            continue
+        n = normalize(p)
+        key = (_nz(fi), _nz(p.get("dep_iata")), _nz(p.get("arr_iata")))
+        ident = ("id", first_id[key]) if key in first_id else ("new", key)
+        ca = meta["collected_at"].replace(tzinfo=None) if meta and meta["collected_at"] else None
+        order = (ca is not None, ca or MIN_TS, fi is not None, fi or "", dtu is not None, dtu or "")
+        row = (_text(p.get("status")), n["dep_estimated_utc"], n["arr_time_utc"], n["arr_estimated_utc"],
+               n["dep_delay"], n["arr_delay"], n["total_delay"], n["duration"], ca)
+        k = (ident, n["dep_time_parsed"])
+        if k not in latest or order >= latest[k][0]:
+            latest[k] = (order, row)
+    for k, (_, row) in latest.items():
+        facts[k] = [row]
+    out = []
+    for (ident, dep), rows in facts.items():
+        if ident[0] == "id":
+            f = flights.get(ident[1])
+            codes = ((f["flight_iata"], ap_code.get(f["dep_airport_id"]), ap_code.get(f["arr_airport_id"]))
+                     if f else (None, None, None))
+        else:
+            codes = ident[1]
+        for row in rows:
+            out.append(codes + (dep,) + row)
+    return out
+
+
+def as_naive_ts(t):
+    return t.replace(tzinfo=None) if t is not None and t.tzinfo is not None else t

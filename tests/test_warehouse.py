@@ -139,3 +139,32 @@ def test_assign_keys_stable_and_distinct(spark):
     df = spark.createDataFrame([(None, "x"), ("", "x"), ("x", None)], "a string, b string")
     ids = [r.i for r in df.select(surrogate_id("t", "a", "b").alias("i")).collect()]
     assert len(set(ids)) == 3
+
+
+@pytest.mark.parametrize("kind", ["airport", "airline"])
+def test_upsert_dimension_matches_rule(spark, folder, kind):
+    table = kind + "s"
+    t = read_tables(spark, folder, table, table + "_raw", "delays_raw")
+    got = W.upsert_dimension(kind, t[table], t[table + "_raw"], W.prepare_delays(t["delays_raw"])).collect()
+    want = brute.upsert_dimension(rows_of(folder, table), rows_of(folder, table + "_raw"),
+                                  rows_of(folder, "delays_raw"), kind)
+    assert {r.iata_code: (r.icao_code, r.name) for r in got} == want
+    assert len(got) == len(want)
+    id_col = kind + "_id"
+    old = {r["iata_code"]: r[id_col] for r in rows_of(folder, table)}
+    for r in got:
+        if r.iata_code in old:
+            assert getattr(r, id_col) == old[r.iata_code]
+    assert len({getattr(r, id_col) for r in got}) == len(got)
+
+
+def test_load_onto_current_tables_matches_rule(spark, folder):
+    raw = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
+    store = TableStore(spark, WS.fresh(spark, "test-load-rule"))
+    store.write(read_tables(spark, folder, *WAREHOUSE))
+    got = L.load_warehouse(store, raw["delays_raw"], raw["airports_raw"], raw["airlines_raw"]).collect()
+    current = {n: rows_of(folder, n) for n in WAREHOUSE}
+    want = brute.load_facts(current, rows_of(folder, "delays_raw"), rows_of(folder, "airports_raw"),
+                            rows_of(folder, "airlines_raw"))
+    norm = lambda rows: sorted((tuple(as_naive(v) if hasattr(v, "tzinfo") else v for v in r) for r in rows), key=repr)
+    assert norm(got) == norm(want)
