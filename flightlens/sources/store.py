@@ -152,11 +152,15 @@ class TableStore:
                 rows.append((version, name, _RESET, None, None))
             if name in PARTITIONS:
                 col, derive = PARTITIONS[name]
-                out.withColumn(col, derive(out)).write.mode("errorifexists").partitionBy(col).parquet(path)
+                # Rebalance on the partition column so that each partition is
+                # written by few tasks (adaptive execution splits a skewed one
+                # and merges small ones), not by every task.
+                (out.withColumn(col, derive(out)).hint("rebalance", col)
+                 .write.mode("errorifexists").partitionBy(col).parquet(path))
                 for value in self._written_partitions(path, col):
                     rows.append((version, name, value, f"{path}/{col}={value}", None))
             else:
-                out.write.mode("errorifexists").parquet(path)
+                out.hint("rebalance").write.mode("errorifexists").parquet(path)
                 rows.append((version, name, "", path, None))
         rows.append((version, None, None, None, tag))
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
