@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model's input queries."""
+"""SQL (DuckDB dialect) stating what the model's input queries return."""
 
 TRAINING_SET_SQL = """
 SELECT fd.delay_id, al.iata_code AS airline, a1.iata_code AS origin_airport, a2.iata_code AS destination_airport,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report queries return.
+"""SQL (DuckDB dialect) stating what the report queries return.
 
 Each constant reads the warehouse tables registered as views under their
 own names.  Tests run them in DuckDB and compare with the Spark operators.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for lookup freshness."""
+"""SQL (DuckDB dialect) stating which hub lookups are stale."""
 
 STALE_AIRPORTS_SQL = """
 SELECT h.hub_code FROM hubs h

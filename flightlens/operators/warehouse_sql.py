@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for warehouse checks that SQL states plainly."""
+"""SQL (DuckDB dialect) stating what the warehouse audits return."""
 
 AUDIT_CONSTRAINTS_SQL = """
 WITH

@@ -1,4 +1,4 @@
-"""Report operators: the six-fact example, and DuckDB reference SQL on the landed tables."""
+"""Report operators: the six-fact example, and SQL statements run in DuckDB on the landed tables."""
 
 import math
 import os
@@ -113,7 +113,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql,build", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, sql, build):
+def test_matches_sql_statement(spark, folder, name, sql, build):
     t = read_tables(spark, folder, *WAREHOUSE)
     got = build((t["flight_delays"], t["flights"], t["airports"], t["airlines"])).collect()
     con = duckdb.connect()
