@@ -111,17 +111,24 @@ def lenient_int_wide(v) -> Column:
 
     A JSON number truncates toward zero; true gives 1 and false 0; a string of
     optional white space, optional sign, digits and optional white space gives
-    that number; anything else gives NULL.
+    that number; anything else gives NULL.  An integral number converts
+    exactly; a number with a fraction is read as a double first, as JSON
+    readers do, so 1.99999999999 truncates to 1 rather than rounding up.
     """
     v = _col(v)
     t = vtype(v)
     s = F.try_variant_get(v, "$", "string")
-    d = F.try_variant_get(v, "$", "decimal(38,6)")
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    fractional = t.isin("DOUBLE", "FLOAT") | (t.startswith("DECIMAL") & ~integral)
+    d = F.try_variant_get(v, "$", "double")
+    small = F.abs(d) < F.lit(9.0e18)
+    truncated = (F.when(small, F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast("decimal(38,0)"))
+                 .otherwise(d.try_cast("decimal(38,0)")))
     return (
         F.when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0))
                .cast("decimal(38,0)"))
-        .when(t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL"), truncated.cast("decimal(38,0)"))
+        .when(integral, F.try_variant_get(v, "$", "decimal(38,0)"))
+        .when(fractional, truncated)
         .when((t == "STRING") & s.rlike(_INT_TEXT),
               F.regexp_replace(s, r"\s", "").try_cast("decimal(38,0)"))
     )

@@ -387,6 +387,13 @@ def quarantine(prepared: DataFrame, airports_raw: DataFrame | None = None,
     return out
 
 
+def quarantine_summary(prepared: DataFrame, airports_raw: DataFrame | None = None,
+                       airlines_raw: DataFrame | None = None) -> DataFrame:
+    """Rejected raw records per source table and reason, to watch feed quality between loads."""
+    return (quarantine(prepared, airports_raw, airlines_raw)
+            .groupBy("source", "reason").agg(F.count("*").cast("long").alias("n_records")))
+
+
 def load_counts(prepared: DataFrame, airports_raw: DataFrame, airlines_raw: DataFrame) -> DataFrame:
     """Records one load processes, and how many failed; skipped records count nowhere.
 

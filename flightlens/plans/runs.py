@@ -239,6 +239,12 @@ def validate_records(spark, folder):
     return prepared.select("flight_iata", "dep_time_utc", "outcome", "reason")
 
 
+def quarantine_summary(spark, folder):
+    """Rejected raw delay and lookup records per source and reason."""
+    t = read_tables(_prep(spark), folder, "delays_raw", "airports_raw", "airlines_raw")
+    return W.quarantine_summary(W.prepare_delays(t["delays_raw"]), t["airports_raw"], t["airlines_raw"])
+
+
 def resolve_keys(spark, folder):
     t = _warehouse(spark, folder)
     return W.resolve_keys(_prepared(spark, folder), t["airports"], t["airlines"], t["flights"])

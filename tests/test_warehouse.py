@@ -168,3 +168,11 @@ def test_load_onto_current_tables_matches_rule(spark, folder):
                             rows_of(folder, "airlines_raw"))
     norm = lambda rows: sorted((tuple(as_naive(v) if hasattr(v, "tzinfo") else v for v in r) for r in rows), key=repr)
     assert norm(got) == norm(want)
+
+
+def test_quarantine_summary_counts_rejects(spark, folder):
+    t = read_tables(spark, folder, "delays_raw", "airports_raw", "airlines_raw")
+    got = W.quarantine_summary(W.prepare_delays(t["delays_raw"]), t["airports_raw"], t["airlines_raw"]).collect()
+    rejected = sum(1 for r in rows_of(folder, "delays_raw") if brute.validate(json.loads(r["payload"])) == "rejected")
+    assert sum(r.n_records for r in got if r.source == "delays_raw") == rejected
+    assert all(r.reason for r in got)
