@@ -1,7 +1,7 @@
 """Where jobs put what they write when the caller names no location.
 
-The root is the shared folder the cluster names in ``spark.checkpoint.dir``;
-every run takes a fresh sub-folder, so runs never write over each other.
+The root is the shared folder the cluster names in ``spark.checkpoint.dir``,
+or the warehouse where that is unset; every run takes a fresh sub-folder, so runs never write over each other.
 """
 
 from __future__ import annotations
@@ -16,10 +16,7 @@ from flightlens.session import checkpoint_dir
 
 
 def root(spark: SparkSession) -> str:
-    d = checkpoint_dir(spark)
-    if not d:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster; jobs write under it")
-    return d.rstrip("/") + "/flightlens"
+    return checkpoint_dir(spark).rstrip("/") + "/flightlens"
 
 
 def fresh(spark: SparkSession, name: str) -> str:
