@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import nearest_vectors, piece_encoding, warc_archive
+from flightlens.llm import length_buckets, line_templates, nearest_vectors, piece_encoding, toxicity, warc_archive, weighted_fingerprints
 from flightlens.plans import workspace
 
 
@@ -33,3 +33,26 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth embedding among all others."""
     vectors = nearest_vectors.whole_vectors(_table(spark, folder, "embeddings"))
     return nearest_vectors.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by a classifier chain fitted on a sample of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    models = toxicity.train(documents, _table(spark, folder, "labels"))
+    return toxicity.score(documents.select("doc_id", "text"), models).select(
+        "doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_quality")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted fingerprints of every document and of an edited version, with their likeness."""
+    return weighted_fingerprints.compare_edited(_table(spark, folder, "documents"))
+
+
+def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring(_table(spark, folder, "documents"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The length bucket and batch of every document."""
+    return length_buckets.pack(_table(spark, folder, "documents"))
