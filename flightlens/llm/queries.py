@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import length_buckets, line_templates, nearest_vectors, piece_encoding, toxicity, warc_archive, weighted_fingerprints
+from flightlens.llm import length_buckets, line_templates, nearest_vectors, piece_encoding, repeated_bytes, repeated_windows, toxicity, warc_archive, weighted_fingerprints
 from flightlens.plans import workspace
 
 
@@ -56,3 +56,13 @@ def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The length bucket and batch of every document."""
     return length_buckets.pack(_table(spark, folder, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur anywhere else."""
+    return repeated_bytes.removal_digests(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 50 words that an earlier document has."""
+    return repeated_windows.remove_repeated(_table(spark, folder, "documents"))
