@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import length_buckets, line_templates, nearest_vectors, piece_encoding, repeated_bytes, repeated_windows, toxicity, warc_archive, weighted_fingerprints
+from flightlens.llm import length_buckets, line_templates, nearest_vectors, ngram_join, piece_encoding, repeated_bytes, repeated_windows, toxicity, warc_archive, weighted_fingerprints
 from flightlens.plans import workspace
 
 
@@ -66,3 +66,8 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of 50 words that an earlier document has."""
     return repeated_windows.remove_repeated(_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents"))

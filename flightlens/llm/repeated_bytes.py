@@ -22,6 +22,7 @@ from flightlens.llm.repeated_windows import picked
 from flightlens.plans import workspace
 
 LENGTH = 400
+PIECE_BYTES = 1 << 21
 
 
 class Samples:
@@ -88,7 +89,7 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH) -> tuple[DataFrame
         return spark.read.parquet(path)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in texts.pieces(batches):
+        for piece in texts.pieces(batches, limit=PIECE_BYTES):
             s = Samples(piece.column("text"), length)
             ends = pa.array(np.searchsorted(s.row, np.arange(len(piece) + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
@@ -106,7 +107,7 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH) -> tuple[DataFrame
     open_ = kept(own.join(names.join(again, "name").groupBy("doc_id").agg(F.collect_set("name").alias("names")), "doc_id"), "open-texts")
 
     def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in texts.pieces(batches):
+        for piece in texts.pieces(batches, limit=PIECE_BYTES):
             s = Samples(piece.column("text"), length)
             use = np.flatnonzero((s.high >= s.low) & np.isin(s.name, piece.column("names").flatten().to_numpy().view(np.uint64)))
             low, high, row = s.low[use], s.high[use], s.row[use]
@@ -168,7 +169,7 @@ def removal_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     facts, copies, open_ = repeated_runs(documents, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in texts.pieces(batches):
+        for piece in texts.pieces(batches, limit=PIECE_BYTES):
             data, offsets, keep = _cut(piece, length)
             left = np.concatenate(([0], np.cumsum(keep)))[offsets]
             begins = ~keep & np.concatenate(([True], keep[:-1]))
@@ -182,3 +183,26 @@ def removal_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     return facts.join(changed.union(whole), "doc_id", "left").select(
         "doc_id", "n_bytes", F.when(F.col("left_sha").isNull(), 0).otherwise(F.coalesce("gone", "n_bytes")).alias("n_removed"),
         F.coalesce("spans", F.lit(0)).alias("n_spans"), F.coalesce("left_sha", "sha").alias("kept_sha256"))
+
+
+def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents, all columns kept, without the bytes of strings that occur more than once.
+
+    As removal_digests, but with the texts themselves; a character that loses some of its bytes goes as a
+    whole. Null texts stay null, a text without anything else becomes empty, and no row is dropped. A
+    column n_chars is brought up to date.
+    """
+    _, copies, open_ = repeated_runs(documents, length)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in texts.pieces(batches, limit=PIECE_BYTES):
+            data, offsets, keep = _cut(piece, length)
+            left = np.concatenate(([0], np.cumsum(keep)))[offsets]
+            rest = data[keep].tobytes()
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([rest[a:b].decode("utf-8", "ignore") for a, b in zip(left[:-1], left[1:])], pa.string())], names=["doc_id", "_left"])
+
+    changed = open_.join(copies, "doc_id", "left_anti").mapInArrow(cut, "doc_id long, _left string").union(copies.select("doc_id", F.lit("").alias("_left")))
+    out = documents.join(changed, "doc_id", "left").withColumn("text", F.coalesce("_left", "text"))
+    if "n_chars" in documents.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return out.select(documents.columns)

@@ -55,14 +55,14 @@ def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
     return (_LOWER_CODES if lower else _CODES)[data]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds at most `limit` bytes of text, or one row."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds at most `limit` bytes of text, or one row, and at most `rows` rows."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            to = max(at + 1, min(at + rows, int(np.searchsorted(ends, before + limit, side="right"))))
             yield batch.slice(at, to - at)
             at = to
 
