@@ -23,13 +23,13 @@ FIXED = 0.6  # share of places that must be fixed in a template
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, place, words and the leaf of every line of at least LEADING words, with a hash of the line before."""
+    """doc_id, place, the leaf and the text of every line of at least LEADING words, with a hash of the line before."""
     cut = documents.select("doc_id", F.split("text", "\n").alias("lines"))
     each = cut.select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - 1)).alias("place"))
-    words = F.split(F.trim(F.get("lines", F.col("place"))), " ")
-    line = each.select("doc_id", "place", words.alias("words"), F.xxhash64(F.get("lines", F.col("place") - 1)).alias("before")).where(F.size("words") >= LEADING)
+    text = F.trim(F.get("lines", F.col("place")))
+    line = each.select("doc_id", "place", text.alias("line"), F.split(text, " ").alias("words"), F.xxhash64(F.get("lines", F.col("place") - 1)).alias("before")).where(F.size("words") >= LEADING)
     masked = [F.when(w.rlike("[0-9]"), "<*>").otherwise(w) for w in (F.get("words", F.lit(k)) for k in range(LEADING))]
-    return line.withColumn("leaf", F.xxhash64(F.size("words"), *masked))
+    return line.withColumn("leaf", F.xxhash64(F.size("words"), *masked)).drop("words")
 
 
 def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> DataFrame:
@@ -39,7 +39,7 @@ def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> D
     busy = lines.select("leaf", "before").distinct().groupBy("leaf").count().where(F.col("count") >= min_settings).select("leaf")
     path = workspace.fresh(spark, "recurring-leaves")
     lines.join(busy, "leaf").write.parquet(path)
-    found = spark.read.parquet(path)
+    found = spark.read.parquet(path).withColumn("words", F.split("line", " "))
 
     # How often the lines of a leaf have a given word at a given place, and what most of them have there.
     word = F.when(F.col("word").rlike("[0-9]"), "<*>").otherwise(F.col("word"))
