@@ -128,9 +128,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     held = begin.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = kept(begin.join(held, "shingle").distinct(), "shared-shingles")
 
-    sizes = shared.select("node", "n").distinct()
-    first_of = facts.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    bodies = kept(own.join(first_of.join(sizes, "node"), "doc_id").select("node", "n", "text"), "compared-texts")
+    sizes = kept(shared.select("node", "n").distinct().join(facts.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "compared-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, probe = None, None
@@ -146,22 +144,31 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 found += [(hub, others[a + 1 + i]) for i in matches(sets[a + 1: b], probe, percent)] if b > a + 1 else []
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
+    def able(shares: DataFrame) -> DataFrame:
+        """Pairs (hub, other) whose sizes, and shingles shared in their beginnings, still allow enough overlap.
+
+        `shares` has a row for every such shingle. Shingles after a beginning can add at most their own number.
+        """
+        size = sizes.select("node", "n")
+        rest = lambda c: F.ceil(F.col(c) * percent / 100) - 1
+        need = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+        counted = shares.groupBy("hub", "other").count().join(size.toDF("hub", "m"), "hub").join(size.toDF("other", "n"), "other")
+        return counted.where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).where(F.col("count") >= need - F.greatest(rest("n"), rest("m"))).select("hub", "other")
+
     def linked(pairs: DataFrame) -> DataFrame:
         """The similar ones among pairs (hub, other)."""
-        size = bodies.select("node", "n")
-        able = (pairs.join(size.toDF("hub", "m"), "hub").join(size.toDF("other", "n"), "other")
-                .where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).select("hub", "other"))
-        able = kept(able, "pairs")
-        shares = able.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("shares"))
+        pairs = kept(pairs, "pairs")
+        shares = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("shares"))
         share = F.pmod(F.xxhash64("other"), F.col("shares")).cast("int").alias("share")
-        members = able.join(shares, "hub").select("hub", share, "other").join(bodies.select(F.col("node").alias("other"), "text"), "other")
-        heads = shares.join(bodies.select(F.col("node").alias("hub"), "text"), "hub").select(
-            "hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(None).cast("long").alias("other"), "text")
-        rows = heads.unionByName(members).repartition("hub", "share").sortWithinPartitions("hub", "share", F.asc_nulls_first("other"))
+        heads = shares.select("hub", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(None).cast("long").alias("other"))
+        places = heads.unionByName(pairs.join(shares, "hub").select("hub", share, "other"))
+        # Each text is read once and goes only where its set is compared.
+        rows = own.join(places.withColumn("node", F.coalesce("other", "hub")).join(sizes.select("node", "doc_id"), "node"), "doc_id").select("hub", "share", "other", "text")
+        rows = rows.repartition("hub", "share").sortWithinPartitions("hub", "share", F.asc_nulls_first("other"))
         return kept(rows.select("hub", "other", "text").mapInArrow(compare, "a long, b long"), "links")
 
-    outer = shared.select(F.col("low").alias("hub"), F.col("node").alias("other")).union(shared.select("high", "node")).where("hub <> other").distinct()
-    links = linked(outer)
+    outer = shared.select(F.col("low").alias("hub"), F.col("node").alias("other")).union(shared.select("high", "node")).where("hub <> other")
+    links = linked(able(outer))
     groups = components(links)
 
     # Nodes of different groups that share enough of their beginnings; each pair is counted over all its shared shingles.
@@ -169,11 +176,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     mixed = grouped.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("shingle")
     left = kept(grouped.join(mixed, "shingle"), "ungrouped")
     right = left.toDF("shingle", "other", "m", "theirs")
-    rest = lambda c: F.ceil(F.col(c) * percent / 100) - 1  # shingles after the beginning
-    need = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-    crossing = (left.join(right, "shingle").where("own < theirs").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
-                .groupBy(F.col("node").alias("hub"), "other", "n", "m").count().where(F.col("count") >= need - F.greatest(rest("n"), rest("m"))).select("hub", "other"))
-    groups = components(links.union(linked(crossing)))
+    crossing = left.join(right, "shingle").where("own < theirs").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).select(F.col("node").alias("hub"), "other")
+    groups = components(links.union(linked(able(crossing))))
 
     named = facts.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("own"))
     smallest = named.groupBy("own").agg(F.min("doc_id").alias("component_id"))
