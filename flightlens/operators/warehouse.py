@@ -114,6 +114,8 @@ def prepare_delays(delays_raw: DataFrame) -> DataFrame:
         parsed(F.col("v_dep_time")).alias("dep_time_parsed"),
         *[parsed(F.col(f"v_{f}")).alias(f) for f in TIME_FIELDS],
     )
+    # As generated rows, the typed columns are settled: a later filter reads them and is not pushed into the parse.
+    t = t.select(F.inline(F.array(F.struct("*"))))
     too_long_code = reduce(lambda a, b: a | b, [
         F.coalesce(F.length(F.col(f"s_{f}")) > CODE_MAX, F.lit(False))
         for f in ["airline_iata", "airline_icao", "dep_iata", "dep_icao", "arr_iata", "arr_icao"]])
