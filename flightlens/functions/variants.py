@@ -103,6 +103,7 @@ def truthy(v) -> Column:
     )
 
 
+_WIDEST = 1e37
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -114,6 +115,8 @@ def lenient_int_wide(v) -> Column:
     that number; anything else gives NULL.  An integral number converts
     exactly; a number with a fraction is read as a double first, as JSON
     readers do, so 1.99999999999 truncates to 1 rather than rounding up.
+    Numbers of more than 37 digits become the limit of that size, so that
+    they still show as overflow.
     """
     v = _col(v)
     t = vtype(v)
@@ -123,14 +126,16 @@ def lenient_int_wide(v) -> Column:
     d = F.try_variant_get(v, "$", "double")
     small = F.abs(d) < F.lit(9.0e18)
     truncated = (F.when(small, F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).cast("decimal(38,0)"))
-                 .otherwise(d.try_cast("decimal(38,0)")))
+                 .otherwise(F.greatest(F.lit(-_WIDEST), F.least(F.lit(_WIDEST), d)).cast("decimal(38,0)")))
+    digits = F.regexp_replace(s, r"\s", "")
     return (
         F.when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0))
                .cast("decimal(38,0)"))
         .when(integral, F.try_variant_get(v, "$", "decimal(38,0)"))
         .when(fractional, truncated)
         .when((t == "STRING") & s.rlike(_INT_TEXT),
-              F.regexp_replace(s, r"\s", "").try_cast("decimal(38,0)"))
+              F.coalesce(digits.try_cast("decimal(38,0)"),
+                         F.when(digits.startswith("-"), F.lit(-_WIDEST)).otherwise(F.lit(_WIDEST)).cast("decimal(38,0)")))
     )
 
 

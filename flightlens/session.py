@@ -8,11 +8,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Times are UTC throughout; adaptive execution re-plans joins and
     coalesces shuffle partitions at run time and splits skewed join
-    partitions.
+    partitions.  JSON objects may repeat a member name; the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -4,6 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from flightlens import session
+from flightlens.functions import variants as V
 from flightlens.operators import responses as R
 from flightlens.sources.tables import read_table
 from tests import brute
@@ -20,6 +22,12 @@ def test_read_responses_validity(spark, folder):
         assert (r.body is None) == (not r.is_valid)
 
 
+def test_repeated_member_names_keep_the_last_value(spark):
+    session.prepare(spark)
+    df = spark.createDataFrame([('{"a": 1, "a": 2}',)], "body string")
+    assert df.select(F.to_json(V.parse_strict("body")).alias("x")).first().x == '{"a":2}'
+
+
 def test_classify_responses(spark, folder):
     got = Counter((r.seq, r.is_api_error, r.is_quota_error, r.error_text)
                   for r in R.classify_responses(read_table(spark, folder, "api_responses")).collect())

@@ -51,6 +51,13 @@ def test_lenient_integers(spark, value, expected):
     assert got == expected
 
 
+@pytest.mark.parametrize("value", ["1" + "0" * 40, '"-1' + "0" * 40 + '"', "1e40", "3000000000"])
+def test_integers_of_any_length_show_as_overflow(spark, value):
+    from flightlens.functions import variants as V
+    df = spark.createDataFrame([(value,)], "v string")
+    assert df.select(V.outside_int32(V.lenient_int_wide(F.parse_json("v"))).alias("x")).first().x
+
+
 def test_delay_spelling_precedence(spark):
     # Made-up delay documents for the test: 0 stays 0, null falls back, junk gives NULL.
     rows = []
