@@ -132,11 +132,13 @@ class TableStore:
 
     # -- writes ----------------------------------------------------------
     def write(self, tables: dict[str, DataFrame], tag: str | None = None,
-              partial: set[str] | frozenset = frozenset()) -> int:
+              partial: set[str] | frozenset = frozenset(), added: set[str] | frozenset = frozenset()) -> int:
         """Write the tables to fresh directories and publish them together.
 
         Tables named in ``partial`` replace only the partitions present in
-        the given rows; the others replace the whole table.
+        the given rows; the rows of tables named in ``added`` join those
+        already there (such tables are not partitioned); the others replace
+        the whole table.
         """
         version, _, _ = self._latest()
         version += 1
@@ -148,7 +150,7 @@ class TableStore:
             out = df if schema is None else df.select(
                 [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                  for f in schema.fields])
-            if name not in partial:
+            if name not in partial and name not in added:
                 rows.append((version, name, _RESET, None, None))
             if name in PARTITIONS:
                 col, derive = PARTITIONS[name]
@@ -161,7 +163,7 @@ class TableStore:
                     rows.append((version, name, value, f"{path}/{col}={value}", None))
             else:
                 out.hint("rebalance").write.mode("errorifexists").parquet(path)
-                rows.append((version, name, "", path, None))
+                rows.append((version, name, f"v{version:08d}" if name in added else "", path, None))
         rows.append((version, None, None, None, tag))
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/{version:012d}-{token}"))
