@@ -32,14 +32,18 @@ def _lines(documents: DataFrame) -> DataFrame:
     return line.withColumn("leaf", F.xxhash64(F.size("words"), *masked)).drop("words")
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """A written copy. Joined with one, lines are dealt out for that join alone, so a leaf with very many can be split."""
+    path = workspace.fresh(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> DataFrame:
     """doc_id and place (from 0) of every line whose template recurs."""
-    spark = documents.sparkSession
     lines = _lines(documents)
     busy = lines.select("leaf", "before").distinct().groupBy("leaf").count().where(F.col("count") >= min_settings).select("leaf")
-    path = workspace.fresh(spark, "recurring-leaves")
-    lines.join(busy, "leaf").write.parquet(path)
-    found = spark.read.parquet(path).withColumn("words", F.split("line", " "))
+    found = _kept(lines.join(_kept(busy, "busy-leaves"), "leaf"), "recurring-leaves").withColumn("words", F.split("line", " "))
 
     # How often the lines of a leaf have a given word at a given place, and what most of them have there.
     word = F.when(F.col("word").rlike("[0-9]"), "<*>").otherwise(F.col("word"))
@@ -50,9 +54,9 @@ def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> D
                 .where(F.size(F.filter("template", lambda w: w != "<*>")) >= FIXED * F.size("template")))
     fits = F.forall(F.zip_with("template", "words", lambda t, w: (t == "<*>") | (t == w)), lambda x: x)
     literal = F.xxhash64(F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w)))
-    named = found.join(template, "leaf", "left").select("doc_id", "place", "before", F.when(F.col("template").isNotNull() & fits, F.col("leaf")).otherwise(literal).alias("template"))
+    named = found.join(_kept(template, "line-templates"), "leaf", "left").select("doc_id", "place", "before", F.when(F.col("template").isNotNull() & fits, F.col("leaf")).otherwise(literal).alias("template"))
     recurring = named.select("template", "before").distinct().groupBy("template").count().where(F.col("count") >= min_settings).select("template")
-    return named.join(recurring, "template").select("doc_id", "place")
+    return named.join(_kept(recurring, "recurring-templates"), "template").select("doc_id", "place")
 
 
 def drop_recurring(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> DataFrame:
