@@ -39,8 +39,7 @@ def read_responses(responses: DataFrame) -> DataFrame:
                       F.when(valid, F.col("body")).alias("body"))
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Flag API errors and quota errors, with the error text of API errors."""
+def _classified(responses: DataFrame) -> DataFrame:
     d = with_document(responses)
     doc = F.col("doc")
     is_obj = F.coalesce(V.is_object(doc), F.lit(False))
@@ -56,10 +55,22 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.lit(False))
     as_text = lambda v: F.when(V.is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
     error_text = F.when(api_error, F.when(V.truthy(err), as_text(err)).otherwise(as_text(msg)))
-    return d.select("seq", api_error.alias("is_api_error"), quota.alias("is_quota_error"),
+    return d.select("endpoint", "seq", api_error.alias("is_api_error"), quota.alias("is_quota_error"),
                     error_text.alias("error_text"))
 
 
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Flag API errors and quota errors, with the error text of API errors."""
+    return _classified(responses).drop("endpoint")
+
+
+def error_counts(responses: DataFrame) -> DataFrame:
+    """Responses per endpoint, and the API and quota errors among them; a response landed twice counts once."""
+    once = _classified(responses).select("endpoint", "seq", "is_api_error", "is_quota_error").distinct()
+    return once.groupBy("endpoint").agg(F.count("*").alias("n_responses"), F.count_if("is_api_error").alias("n_api_errors"),
+                                        F.count_if("is_quota_error").alias("n_quota_errors"))
+
+
 def unwrap_variants(responses: DataFrame) -> DataFrame:
     """One row per record a response carries, the record kept as a variant ``rec``.
 
@@ -99,14 +110,11 @@ def stamp_lineage(responses: DataFrame) -> DataFrame:
 
 
 def scope_to_hubs(responses: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Feed records whose ``dep_iata`` string equals a hub code exactly.
-
-    The hub list is a fixed, tiny table, so it is broadcast to the records.
-    """
+    """Feed records whose ``dep_iata`` string equals a hub code exactly."""
     r = (unwrap_variants(responses)
          .where(F.col("endpoint").isin(*FEEDS))
          .withColumn("dep_iata", V.string_or_null(V.field("rec", "dep_iata"))))
-    h = F.broadcast(hubs.select(F.col("hub_code").alias("dep_iata")).distinct())
+    h = hubs.select(F.col("hub_code").alias("dep_iata"))
     return (r.join(h, "dep_iata", "left_semi")
             .select("seq", "pos", "endpoint", "dep_iata", F.to_json("rec").alias("record")))
 

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens import schemas as S
 from flightlens.functions import keys as K
 from flightlens.functions import text as X
 from flightlens.functions import times as TM
@@ -203,8 +204,14 @@ def infer_dimension_members(prepared: DataFrame) -> DataFrame:
 
 
 def _dimension_observations(kind: str, current: DataFrame, raw: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Observations of codes, oldest first by ``rank``: current rows, fitting lookups, usable delay records."""
-    cur = current.select(F.col("iata_code").alias("code"), "icao_code", "name", _rank(0).alias("rank"))
+    """Observations of codes: current rows, fitting lookups, usable delay records.
+
+    ``icao_rank`` and ``name_rank`` order them, oldest first. A current value keeps the order
+    it was stored with; one without comes before everything else.
+    """
+    stored = lambda c: F.coalesce(*([F.col(c)] if c in current.columns else []), _rank(0).cast(S.MEMBER_ORDER))
+    cur = current.select(F.col("iata_code").alias("code"), "icao_code", "name",
+                         stored("icao_ord").alias("icao_rank"), stored("name_ord").alias("name_rank"))
     lk = _lookup_rows(raw).where(F.col("has_code") & F.col("fits"))
     look = lk.select(F.col("iata_code").alias("code"), "icao_code", "name",
                      _rank(1, F.col("collected_at"), F.xxhash64("payload").cast("string")).alias("rank"))
@@ -224,21 +231,29 @@ def _dimension_observations(kind: str, current: DataFrame, raw: DataFrame, prepa
                  F.col("flight_iata").isNotNull().alias("b0"), F.col("flight_iata").alias("b"),
                  F.col("dep_time_utc").isNotNull().alias("c0"), F.col("dep_time_utc").alias("c"),
                  F.col("o.sub").alias("sub")).alias("rank"))
-    return cur.unionByName(look).unionByName(dl)
+    new = look.unionByName(dl).withColumn("rank", F.col("rank").cast(S.MEMBER_ORDER))
+    return cur.unionByName(new.select("code", "icao_code", "name", F.col("rank").alias("icao_rank"),
+                                      F.col("rank").alias("name_rank")))
 
 
-def upsert_dimension(kind: str, current: DataFrame, raw: DataFrame, prepared: DataFrame) -> DataFrame:
-    """One row per code: latest non-NULL ICAO code and name, existing ids kept, new ids hashed."""
+def merge_dimension(kind: str, current: DataFrame, raw: DataFrame, prepared: DataFrame) -> DataFrame:
+    """``upsert_dimension`` with the orders of the chosen values, for the store."""
     id_col = "airport_id" if kind == "airport" else "airline_id"
     obs = _dimension_observations(kind, current, raw, prepared)
     merged = (obs.groupBy("code")
-              .agg(F.max_by("icao_code", F.when(F.col("icao_code").isNotNull(), F.col("rank"))).alias("icao_code"),
-                   F.max_by("name", F.when(F.col("name").isNotNull(), F.col("rank"))).alias("name")))
+              .agg(F.max(F.when(F.col("icao_code").isNotNull(), F.struct("icao_rank", "icao_code"))).alias("icao"),
+                   F.max(F.when(F.col("name").isNotNull(), F.struct("name_rank", "name"))).alias("named")))
     ids = current.select(F.col("iata_code").alias("code"), F.col(id_col).alias("old_id"))
     table = "airports" if kind == "airport" else "airlines"
     return (merged.join(ids, "code", "left")
             .select(F.coalesce("old_id", K.surrogate_id(table, "code")).alias(id_col),
-                    F.col("code").alias("iata_code"), "icao_code", "name"))
+                    F.col("code").alias("iata_code"), "icao.icao_code", "named.name",
+                    F.col("icao.icao_rank").alias("icao_ord"), F.col("named.name_rank").alias("name_ord")))
+
+
+def upsert_dimension(kind: str, current: DataFrame, raw: DataFrame, prepared: DataFrame) -> DataFrame:
+    """One row per code: latest non-NULL ICAO code and name, existing ids kept, new ids hashed."""
+    return merge_dimension(kind, current, raw, prepared).drop("icao_ord", "name_ord")
 
 
 def upsert_airports(current: DataFrame, airports_raw: DataFrame, prepared: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def delay_report(flight_delays: DataFrame, flights: DataFrame, airports: DataFra
     }
     base = out_dir.rstrip("/")
     for name, df in panels.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
     filtered.write.mode("overwrite").parquet(f"{base}/filtered_pairs")
     pairs.unpersist()
     return filtered

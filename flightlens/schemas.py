@@ -115,6 +115,23 @@ ORDER_COLUMNS = [
 FEED_RAW_STORED = T.StructType(FEED_RAW.fields + ORDER_COLUMNS)
 LOOKUP_RAW_STORED = T.StructType(LOOKUP_RAW.fields + ORDER_COLUMNS)
 
+# Order of an observation of an airport or airline: current row, lookup or delay
+# record, then known time first by time, then two texts and a place that break ties.
+MEMBER_ORDER = T.StructType([
+    T.StructField("src", T.IntegerType()),
+    T.StructField("a0", T.BooleanType()),
+    T.StructField("a", T.TimestampType()),
+    T.StructField("b0", T.BooleanType()),
+    T.StructField("b", T.StringType()),
+    T.StructField("c0", T.BooleanType()),
+    T.StructField("c", T.StringType()),
+    T.StructField("sub", T.IntegerType()),
+])
+
+# Airports and airlines as stored: with the order of the observations that set
+# the ICAO code and the name, so that an older one landing later changes neither.
+MEMBER_ORDERS = [T.StructField("icao_ord", MEMBER_ORDER), T.StructField("name_ord", MEMBER_ORDER)]
+
 RAW_TABLES = {
     "delays_raw": FEED_RAW,
     "flights_raw": FEED_RAW,
@@ -154,4 +171,6 @@ STORED_TABLES = {
     "flights_raw": FEED_RAW_STORED,
     "airports_raw": LOOKUP_RAW_STORED,
     "airlines_raw": LOOKUP_RAW_STORED,
+    "airports": T.StructType(AIRPORTS.fields + MEMBER_ORDERS),
+    "airlines": T.StructType(AIRLINES.fields + MEMBER_ORDERS),
 }
