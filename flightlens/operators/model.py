@@ -21,6 +21,8 @@ from flightlens.functions import times as TM
 MIN_TRAINING_ROWS = 200
 TEST_SIZE = 0.2
 SEED = 42
+# Most training rows a forest is fitted on, about; the model is held in memory and grows with them.
+FIT_ROWS = 1_000_000
 # Forest settings: 300 trees, at least 2 rows per leaf, every feature tried
 # at each split, and the deepest trees Spark grows (30 levels).
 NUM_TREES = 300

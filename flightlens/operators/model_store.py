@@ -47,10 +47,13 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, metrics: di
     return bundle
 
 
-def _latest_bundle(spark: SparkSession, path: str) -> str | None:
+def latest_bundle(spark: SparkSession, path: str) -> str | None:
+    """The folder of the model last published under ``path``, or None."""
     try:
         ptr = spark.read.schema(_POINTER).json(f"{path.rstrip('/')}/_published/*")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = ptr.agg(F.max_by("path", "version").alias("path")).first()
     return row.path if row else None
@@ -62,14 +65,17 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame
     A bare ``PipelineModel`` directory (no bundle) loads with the default
     feature list, target ``dep_delay`` and NULL metrics.
     """
-    bundle = _latest_bundle(spark, path)
+    bundle = latest_bundle(spark, path)
     if bundle is not None:
         model = PipelineModel.load(f"{bundle}/model")
         meta = spark.read.schema(METADATA).parquet(f"{bundle}/metadata")
         return model, meta
     try:
-        model = PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path.rstrip('/')}/metadata")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    model = PipelineModel.load(path)
     meta = spark.createDataFrame([(list(S.FEATURES), S.TARGET, None, None, None, None)], METADATA)
     return model, meta

@@ -397,23 +397,24 @@ def delay_report(spark, folder):
 
 # --- model ---------------------------------------------------------------------------
 
-_TRAINED: dict[str, tuple[str, DataFrame]] = {}
-
-
 def _training_rows(spark, folder):
     t = _warehouse(spark, folder)
     return M.training_set(t["flight_delays"], t["flights"], t["airports"], t["airlines"])
 
 
-def _trained_model(spark, folder) -> tuple[str, DataFrame]:
-    """Train once per folder in this process and reuse the saved model."""
-    key = folder.rstrip("/")
-    if key not in _TRAINED:
-        path = WS.fresh(spark, "model")
-        metrics = TR.train_and_save(spark, _warehouse(spark, folder), path)
-        metrics = spark.createDataFrame(metrics.collect(), metrics.schema)
-        _TRAINED[key] = (path, metrics)
-    return _TRAINED[key]
+def _model_path(spark, folder) -> str:
+    """Where the model of these training rows is saved: other rows, another path."""
+    rows = _training_rows(spark, folder)
+    state = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("s")).first()
+    return f"{WS.root(spark)}/models/{state.n}-{state.s}"
+
+
+def _saved_model(spark, folder) -> str:
+    """The path of the saved model of these training rows, trained first if nobody has done so."""
+    path = _model_path(spark, folder)
+    if MS.latest_bundle(spark, path) is None:
+        TR.train_and_save(spark, _warehouse(spark, folder), path)
+    return path
 
 
 def training_set(spark, folder):
@@ -430,11 +431,11 @@ def encode_features(spark, folder):
 
 
 def train_delay_model(spark, folder):
-    return _trained_model(spark, folder)[1]
+    return TR.train_and_save(spark, _warehouse(spark, folder), _model_path(spark, folder))
 
 
 def save_load_model(spark, folder):
-    path, _ = _trained_model(spark, folder)
+    path = _saved_model(spark, folder)
     loaded = MS.load_model(spark, path)
     if loaded is None:
         return spark.createDataFrame([], MS.METADATA)
@@ -446,13 +447,13 @@ def prepare_scoring_input(spark, folder):
 
 
 def predict_delays(spark, folder):
-    path, _ = _trained_model(spark, folder)
+    path = _saved_model(spark, folder)
     model, meta = MS.load_model(spark, path)
     prepared = M.prepare_scoring_input(read_table(spark, folder, "score_requests"))
     return M.predict_delays(model, prepared, meta.first().features).select("request_id", "predicted_delay")
 
 
 def score_delay_requests(spark, folder):
-    path, _ = _trained_model(spark, folder)
+    path = _saved_model(spark, folder)
     return TR.score_requests(spark, read_table(spark, folder, "score_requests"), path,
                              WS.fresh(spark, "scores"))

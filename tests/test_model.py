@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from flightlens import schemas as S
 from flightlens.operators import model as M
 from flightlens.operators import model_store as MS
+from flightlens.plans import train as TR
 from flightlens.plans import workspace as WS
-from flightlens.sources.tables import read_tables
+from flightlens.sources.tables import read_table, read_tables
 
 WAREHOUSE = ("flight_delays", "flights", "airports", "airlines")
 
@@ -122,3 +123,17 @@ def test_forest_beats_mean_and_round_trips(spark, data_dir):
     assert a == b and all(v is None or v >= 0 for v in a.values())
     assert a[999] is None and all(a[i] is not None for i in a if i != 999)
     assert MS.load_model(spark, WS.fresh(spark, "test-no-model")) is None
+
+
+def test_training_job_bounds_its_rows_and_saves_nothing_when_too_few(spark, data_dir):
+    tables = read_tables(spark, f"{data_dir}/sf0.01", "flight_delays", "flights", "airports", "airlines")
+    path = WS.fresh(spark, "test-job")
+    with pytest.raises(ValueError):
+        TR.train_and_save(spark, {**tables, "flight_delays": tables["flight_delays"].limit(50)}, path)
+    assert MS.load_model(spark, path) is None
+    requests = read_table(spark, f"{data_dir}/sf0.01", "score_requests")
+    with pytest.raises(FileNotFoundError):
+        TR.score_requests(spark, requests, path, path + "-scores")
+    m = TR.train_and_save(spark, tables, path, num_trees=2, max_depth=3, fit_rows=300).first()
+    assert m.n_train > 300 and m.n_test > 0 and m.rmse > 0
+    assert TR.score_requests(spark, requests, path, path + "-scores").count() == requests.count()
