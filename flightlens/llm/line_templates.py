@@ -3,8 +3,8 @@
 Lines are parsed as a log is: a tree of fixed depth sorts them by their number of words and their first
 words, with words that hold digits taken as variable. Where the lines of one leaf agree on most other
 words, they share a template, and the places where they differ are variable fields as well. A template
-recurs if it follows many different lines: the lines of a document that was copied many times always follow
-the same ones, and stay.
+recurs if many documents have it, wherever it stands in them. Copies of a document, edited ones too, count as
+one, so the lines of a document that was copied many times stay.
 
 All work is in built-in column functions.
 """
@@ -17,21 +17,43 @@ from pyspark.sql import functions as F
 from flightlens.plans import workspace
 
 LEADING = 3  # words that make up the levels of the tree below the number of words
-MIN_SETTINGS = 10  # different preceding lines from which on a template recurs
+MIN_DOCUMENTS = 10  # documents from which on a template recurs, copies counted once
+PIECE = 8  # words that are looked up together in other documents
+COPIED = 0.8  # share of a document's words that others have too, from which on it is a copy
 AGREEMENT = 0.8  # share of a leaf's lines that have a word in common at a fixed place
 FIXED = 0.6  # share of places that must be fixed in a template
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, place, the leaf and the text of every line of at least LEADING words, with a hash of the line before."""
+    """doc_id, place, the text and the leaf of every line of at least LEADING words."""
     cut = documents.select("doc_id", F.split("text", "\n").alias("lines"))
     each = cut.select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - 1)).alias("place"))
     text = F.trim(F.get("lines", F.col("place")))
-    line = each.select("doc_id", "place", text.alias("line"), F.split(text, " ").alias("words"), F.xxhash64(F.get("lines", F.col("place") - 1)).alias("before")).where(F.size("words") >= LEADING)
+    line = each.select("doc_id", "place", text.alias("line"), F.split(text, " ").alias("words")).where(F.size("words") >= LEADING)
     masked = [F.when(w.rlike("[0-9]"), "<*>").otherwise(w) for w in (F.get("words", F.lit(k)) for k in range(LEADING))]
     return line.withColumn("leaf", F.xxhash64(F.size("words"), *masked)).drop("words")
 
 
+def copies(documents: DataFrame) -> DataFrame:
+    """doc_id and group of every document that has hardly any text of its own.
+
+    The group is the least hash among the lines that other documents have too. Edited lines are not among
+    them, so copies with different edits still agree on it, up to a few groups.
+    """
+    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", F.trim("line").alias("line")).where("line != ''")
+    words = F.split("line", " ")
+    cut = lines.select("doc_id", words.alias("w")).select("doc_id", "w", F.explode(F.sequence(F.lit(1), F.size("w"), F.lit(PIECE))).alias("i"))
+    piece = F.slice("w", F.col("i"), F.lit(PIECE))
+    ends = [F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")]
+    own = (cut.select("doc_id", F.xxhash64(piece).alias("piece"), F.size(piece).alias("n")).groupBy("piece").agg(*ends, F.sum("n").alias("n"))
+           .where("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("own")))
+    total = documents.select("doc_id", F.aggregate(F.split("text", "\n"), F.lit(0), lambda n, x: n + F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), " ")))).alias("total")).where("total > 0")
+    copied = _kept(total.join(own, "doc_id", "left").where(F.coalesce("own", F.lit(0)) <= (1 - COPIED) * F.col("total")).select("doc_id"), "copied-documents")
+    theirs = _kept(lines.join(copied, "doc_id").select("doc_id", F.xxhash64("line").alias("line")), "copied-lines")
+    shared = theirs.groupBy("line").agg(*ends).where("doc_id < last").select("line")
+    return theirs.join(_kept(shared, "shared-lines"), "line").groupBy("doc_id").agg(F.min("line").alias("group"))
+
+
 def _kept(df: DataFrame, name: str) -> DataFrame:
     """A written copy. Joined with one, lines are dealt out for that join alone, so a leaf with very many can be split."""
     path = workspace.fresh(df.sparkSession, name)
@@ -39,10 +61,11 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> DataFrame:
+def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """doc_id and place (from 0) of every line whose template recurs."""
-    lines = _lines(documents)
-    busy = lines.select("leaf", "before").distinct().groupBy("leaf").count().where(F.col("count") >= min_settings).select("leaf")
+    group = _kept(copies(documents), "copies")
+    lines = _lines(documents).join(group, "doc_id", "left").withColumn("holder", F.coalesce("group", F.xxhash64("doc_id"))).drop("group")
+    busy = lines.select("leaf", "holder").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
     found = _kept(lines.join(_kept(busy, "busy-leaves"), "leaf"), "recurring-leaves").withColumn("words", F.split("line", " "))
 
     # How often the lines of a leaf have a given word at a given place, and what most of them have there.
@@ -54,19 +77,19 @@ def recurring_lines(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> D
                 .where(F.size(F.filter("template", lambda w: w != "<*>")) >= FIXED * F.size("template")))
     fits = F.forall(F.zip_with("template", "words", lambda t, w: (t == "<*>") | (t == w)), lambda x: x)
     literal = F.xxhash64(F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w)))
-    named = found.join(_kept(template, "line-templates"), "leaf", "left").select("doc_id", "place", "before", F.when(F.col("template").isNotNull() & fits, F.col("leaf")).otherwise(literal).alias("template"))
-    recurring = named.select("template", "before").distinct().groupBy("template").count().where(F.col("count") >= min_settings).select("template")
+    named = found.join(_kept(template, "line-templates"), "leaf", "left").select("doc_id", "place", "holder", F.when(F.col("template").isNotNull() & fits, F.col("leaf")).otherwise(literal).alias("template"))
+    recurring = named.select("template", "holder").distinct().groupBy("template").count().where(F.col("count") >= min_documents).select("template")
     return named.join(_kept(recurring, "recurring-templates"), "template").select("doc_id", "place")
 
 
-def drop_recurring(documents: DataFrame, min_settings: int = MIN_SETTINGS) -> DataFrame:
+def drop_recurring(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, all columns kept, without their recurring lines.
 
     A text that loses lines gets a new n_chars, if there is such a column; one that consists of such
     lines only becomes empty. Null texts stay null, and rows are neither added nor dropped. Doc_ids are
     unique and not null.
     """
-    gone = recurring_lines(documents, min_settings).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
+    gone = recurring_lines(documents, min_documents).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
     # A numbered line is kept unless its number is listed.
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)

@@ -175,6 +175,24 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert got[i][0] == want and got[i][2] == (None if t is None else len(want))
 
 
+def test_lines_recur_by_documents_and_not_by_place(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(7))
+    line = lambda n=9: " ".join(word() for _ in range(n))
+    notice = ["All news of the day", "Please accept our terms of use", "Write to the editors with any question"]
+    rows = [(i, notice + [line(), line()]) for i in range(25)]
+    rows.append((50, [line()] + [f"Step {k} takes {k + 3} minutes" for k in range(30)] + [line()]))
+    base = [line(20) for _ in range(6)]
+    for i in range(60):  # copies with one edited word each
+        copy = [x.split(" ") for x in base]
+        copy[i % 6][rng.randrange(20)] = word()
+        rows.append((100 + i, [" ".join(x) for x in copy]))
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in rows], "doc_id long, text string")
+    got = by_id(line_templates.drop_recurring(docs))
+    for i, x in rows:
+        assert got[i][0] == "\n".join(y for y in x if y not in notice)
+
+
 def test_packing_holds_every_document_within_the_budget(docs, none):
     rows = length_buckets.pack(docs, buckets=4, token_budget=600).collect()
     assert {r.doc_id: r.n_tokens for r in rows} == {i: len(plain.WORD.findall(t or "")) for i, t in ROWS}
