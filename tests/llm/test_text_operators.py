@@ -212,3 +212,21 @@ def test_boundaries_waste_the_least():
     padded = lambda bounds: sum(min(b for b in bounds if b >= a) * n for a, n in zip(lengths, counts))
     best = min(padded((*c, 30)) for c in combinations(lengths[:-1], 2))
     assert padded(length_buckets.boundaries(lengths, counts, 3)) == best
+
+
+def test_boundaries_of_many_lengths():
+    rng = random.Random(3)
+    for n in (5, 17, 60):
+        lengths = sorted(rng.sample(range(1, 500), n))
+        counts = [rng.choice((1, 2, 50)) for _ in lengths]
+        cost = {0: 0}
+        for _ in range(4):  # the least tokens of the first j lengths in so many buckets
+            cost = {j: min([cost[i] + lengths[j - 1] * sum(counts[i:j]) for i in range(j) if i in cost] + [cost.get(j, 10**9)]) for j in range(n + 1)} | {0: 0}
+        bounds = length_buckets.boundaries(lengths, counts, 4)
+        assert len(bounds) <= 4 and sum(min(b for b in bounds if b >= a) * m for a, m in zip(lengths, counts)) == cost[n]
+
+
+def test_a_long_document_leaves_the_other_buckets_exact(spark):
+    sizes = [3, 5, 8, 13, 21] * 4 + [300_000]
+    docs = spark.createDataFrame([(i, "a " * n) for i, n in enumerate(sizes)], "doc_id long, text string")
+    assert all(r.bucket_tokens == r.n_tokens for r in length_buckets.pack(docs).collect())
