@@ -1,13 +1,15 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of five-word shingles weighted by how often they occur. Each shingle draws gamma
-and uniform variates from its own hash, which give it a hash value that falls as its weight grows. The
-shingle with the least value, together with its quantised weight, is the sample. Two documents draw the
-same sample with a probability equal to their generalised Jaccard similarity (the sum of the smaller
-weights over the sum of the larger ones).
-
-Shingles are dealt into bins by hash and each bin draws one sample, so a shingle is evaluated once and not
-once for every sample. All work is in built-in column functions.
+A document is a bag of five-word shingles weighted by how often they occur. For every sample each shingle
+draws gamma and uniform variates from its own hash, which give it a hash value that falls as its weight
+grows. The shingle with the least value, together with its quantised weight, is the sample. Two documents
+draw the same sample with a probability equal to their generalised Jaccard similarity (the sum of the
+smaller weights over the sum of the larger ones).
+
+The variates r and c (gamma) and b (uniform) are built from four exponential ones: with c = A + B, the
+quotient A / c is uniform and independent of c, and so is b = E / r with r = E - ln(A / c). A shingle of
+quantised weight t then has the value A exp(-r t), which for weight 1 is A alone: one hash for each
+sample. All work is in built-in column functions.
 """
 
 from __future__ import annotations
@@ -39,42 +41,38 @@ def shingles(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame
             .where(after.isNull() | (here != after)).select(*keys, here.alias("h"), weight.cast("double").alias("weight")))
 
 
-def samples(weighted: DataFrame, keys: list[str], bins: int = SAMPLES) -> DataFrame:
-    """The sample of each document and bin: keys, bin, sample (a 16-bit number)."""
-    h = F.col("h")
-    # Gamma(2, 1) variates are sums of two exponential ones.
-    drawn = weighted.select(*keys, "h", F.log("weight").alias("lw"), (-F.log(_uniform(h, 1) * _uniform(h, 2))).alias("r"),
-                            F.log(-F.log(_uniform(h, 3) * _uniform(h, 4))).alias("lc"), _uniform(h, 5).alias("b"))
-    level = drawn.withColumn("t", F.floor(F.col("lw") / F.col("r") + F.col("b")))
-    value = F.col("lc") - F.col("r") * (F.col("t") - F.col("b")) - F.col("r")
-    # The least value wins; its order-preserving 44-bit form carries the sample in the low bits.
-    scaled = F.least(F.greatest((value + 64) * float(1 << 37), F.lit(0.0)), F.lit(float((1 << 44) - 1))).cast("long")
-    packed = F.shiftleft(scaled, 16).bitwiseOR(F.xxhash64("h", "t", F.lit(6)).bitwiseAND(F.lit(0xFFFF)))
-    return (level.groupBy(*keys, F.pmod(F.xxhash64("h", F.lit(7)), F.lit(bins)).cast("int").alias("bin")).agg(F.min(packed).alias("least"))
-            .select(*keys, "bin", F.col("least").bitwiseAND(F.lit(0xFFFF)).alias("sample")))
-
-
-def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", bins: int = SAMPLES) -> DataFrame:
-    """A fingerprint of `bins` samples, four hex digits each, for every text that has words.
-
-    A bin without shingles borrows from the next bin that has some (going round), so that short
-    texts compare as well. Texts without words have no row here. Keys must be unique; other columns
-    are ignored. Equal texts have equal fingerprints. With texts already partitioned by a key
-    nothing is shuffled.
+def _sample(k: int) -> Column:
+    """Sample k of a group of shingles as one number: exp(-value) in the upper 48 bits, the sample in the lower 16.
+
+    The greatest number has the least value. A uniform hash is exp(-A) as it stands.
+    """
+    x = F.xxhash64("h", F.lit(k))
+    a = -F.log((F.shiftright(x, 16).cast("double") + (float(1 << 47) + 0.5)) / float(1 << 48))
+    c = a - F.log(_uniform(F.col("h"), SAMPLES + 2 * k))
+    e = -F.log(_uniform(F.col("h"), SAMPLES + 2 * k + 1))
+    r = e - F.log(a / c)
+    t = F.floor((F.log("weight") + e) / r)
+    level = F.least(F.floor(F.exp(-a * F.exp(-r * t)) * float(1 << 48)), F.lit((1 << 48) - 1)) - F.lit(1 << 47)
+    heavy = F.shiftleft(level, 16).bitwiseOR(F.xxhash64("h", t, F.lit(k)).bitwiseAND(F.lit(0xFFFF)))
+    # At t = 0 a heavy shingle has the value and the sample that it has with weight 1.
+    return F.max(F.when(F.col("weight") == 1, x).otherwise(F.when(t == 0, x).otherwise(heavy)))
+
+
+def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """A fingerprint of SAMPLES samples, four hex digits each, for every text that has words.
+
+    Texts without words have no row here. Keys must be unique; other columns are ignored. Equal texts
+    have equal fingerprints. With texts already partitioned by a key nothing is shuffled.
     """
-    by_bin = samples(shingles(texts, keys, text), keys, bins).groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "sample"))).alias("m"), F.sort_array(F.collect_list("bin")).alias("full"))
-    lender = lambda i: F.coalesce(F.get(F.filter("full", lambda b: b >= i), F.lit(0)), F.get("full", F.lit(0)))
-    # What a bin borrows is marked with its distance, or two half-empty texts would agree too easily.
-    digits = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda i: F.lpad(F.lower(F.hex(
-        F.when(lender(i) == i, F.element_at("m", i)).otherwise(F.xxhash64(F.element_at("m", lender(i)), lender(i) - i).bitwiseAND(F.lit(0xFFFF))))), 4, "0"))
-    return by_bin.select(*keys, F.array_join(digits, "").alias("fingerprint"))
+    drawn = shingles(texts, keys, text).groupBy(*keys).agg(*(_sample(k).alias(f"s{k}") for k in range(SAMPLES)))
+    digits = (F.lpad(F.lower(F.hex(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)))), 4, "0") for k in range(SAMPLES))
+    return drawn.select(*keys, F.concat(*digits).alias("fingerprint"))
 
 
-def likeness(a: Column, b: Column, bins: int = SAMPLES) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """The share of equal samples in two fingerprints: an estimate of the generalised Jaccard similarity."""
-    same = F.aggregate(F.sequence(F.lit(0), F.lit(bins - 1)), F.lit(0), lambda n, i: n + (F.substr(a, i * 4 + 1, F.lit(4)) == F.substr(b, i * 4 + 1, F.lit(4))).cast("int"))
-    return same / F.lit(float(bins))
+    same = F.aggregate(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), F.lit(0), lambda n, i: n + (F.substr(a, i * 4 + 1, F.lit(4)) == F.substr(b, i * 4 + 1, F.lit(4))).cast("int"))
+    return same / F.lit(float(SAMPLES))
 
 
 def successors(documents: DataFrame) -> DataFrame:

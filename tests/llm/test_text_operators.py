@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,6 +162,19 @@ def test_fingerprints_estimate_weighted_similarity(spark, docs):
         assert got[i][:2] == (len(t), plain.sha(t[: len(t) - third] + following[:third]))
 
 
+def test_fingerprints_weigh_repeated_passages(spark):
+    rng = random.Random(9)
+    own = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    refrain = own(5)
+    rows = [(i, " ".join([refrain] * 200 + [own(300)])) for i in range(30)] + [(30, " ".join([refrain] * 50 + [own(300)]))]
+    f = by_id(weighted_fingerprints.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]))
+    bags = {i: Counter(zip(*(t.split(" ")[k:] for k in range(5)))) for i, t in rows}
+    alike = lambda a, b: sum(f[a][0][k: k + 4] == f[b][0][k: k + 4] for k in range(0, 256, 4)) / 64
+    exact = lambda a, b: (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total()
+    for pairs in ([(i, i + 1) for i in range(0, 30, 2)], [(i, 30) for i in range(30)]):
+        assert abs(np.mean([alike(*p) for p in pairs]) - np.mean([exact(*p) for p in pairs])) < 0.08
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     rng = random.Random(6)
     line = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.choice('klmnop')}{rng.choice('aeiou')}" for _ in range(9))
