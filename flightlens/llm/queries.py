@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import length_buckets, line_templates, nearest_vectors, ngram_join, piece_encoding, repeated_bytes, repeated_windows, toxicity, warc_archive, weighted_fingerprints
+from flightlens.llm import length_buckets, line_templates, nearest_vectors, ngram_join, piece_encoding, quality_rules, repeated_bytes, repeated_windows, toxicity, warc_archive, weighted_fingerprints
 from flightlens.plans import workspace
 
 
@@ -71,3 +71,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether it reads like ordinary prose of its language."""
+    return quality_rules.judge(_table(spark, folder, "documents"))
