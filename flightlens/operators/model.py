@@ -8,10 +8,10 @@ whole table of requests.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens import schemas as S
@@ -121,6 +121,20 @@ def train_delay_model(train: DataFrame, num_trees: int = NUM_TREES, max_depth: i
     return pipe.fit(labelled)
 
 
+def feature_importance(model: PipelineModel) -> DataFrame:
+    """How much each encoded feature counts in a trained forest: feature, category and importance.
+
+    Codes have a row per category seen in training, in the order of their slots; numbers have one with a
+    null category. An importance is the feature's share of the reduction in squared error, averaged over
+    the trees; all add up to 1, and features that no tree splits on have 0.
+    """
+    labels = {s.getInputCol(): s.labels for s in model.stages if isinstance(s, StringIndexerModel)}
+    slots = [(c, label) for c in S.CATEGORICAL_FEATURES for label in labels[c]] + [(c, None) for c in S.NUMERIC_FEATURES]
+    shares = model.stages[-1].featureImportances.toArray()  # one number per slot
+    rows = [(feature, category, float(x)) for (feature, category), x in zip(slots, shares, strict=True)]
+    return SparkSession.active().createDataFrame(rows, "feature string, category string, importance double")
+
+
 def evaluate_model(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """n, MAE, RMSE and R² of unclamped predictions, in one aggregation.
 

@@ -6,7 +6,7 @@ body; a body may also be truncated, HTML, an error envelope or a quota
 message.  Nothing here fails on a bad body: it becomes NULL or no row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import variants as V
@@ -39,8 +39,8 @@ def read_responses(responses: DataFrame) -> DataFrame:
                       F.when(valid, F.col("body")).alias("body"))
 
 
-def _classified(responses: DataFrame) -> DataFrame:
-    d = with_document(responses)
+def _error_flags() -> tuple[Column, Column]:
+    """Whether the parsed body ``doc`` is an API error, and whether it tells of an exhausted quota."""
     doc = F.col("doc")
     is_obj = F.coalesce(V.is_object(doc), F.lit(False))
     err, code, msg = V.field(doc, "error"), V.field(doc, "code"), V.field(doc, "message")
@@ -53,37 +53,68 @@ def _classified(responses: DataFrame) -> DataFrame:
         | V.string_or_null(code).isin(*QUOTA_CODES)
         | (msg_text.contains("limit") & msg_text.contains("exceed")),
         F.lit(False))
-    as_text = lambda v: F.when(V.is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-    error_text = F.when(api_error, F.when(V.truthy(err), as_text(err)).otherwise(as_text(msg)))
-    return d.select("endpoint", "seq", api_error.alias("is_api_error"), quota.alias("is_quota_error"),
-                    error_text.alias("error_text"))
+    return api_error.alias("is_api_error"), quota.alias("is_quota_error")
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Flag API errors and quota errors, with the error text of API errors."""
-    return _classified(responses).drop("endpoint")
+    flagged = with_document(responses).select("seq", "doc", *_error_flags())
+    err, msg = V.field("doc", "error"), V.field("doc", "message")
+    as_text = lambda v: F.when(V.is_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+    error_text = F.when(F.col("is_api_error"), F.when(V.truthy(err), as_text(err)).otherwise(as_text(msg)))
+    return flagged.select("seq", "is_api_error", "is_quota_error", error_text.alias("error_text"))
+
+
+def parse_records(responses: DataFrame) -> DataFrame:
+    """One row per record a response carries, as a variant ``rec``, and one without ``pos`` for a response that carries none.
+
+    A ``response`` list gives its elements in order; an object (even ``{}``)
+    gives one row; anything else gives none. Every row tells whether its response is an
+    API error or a quota error, so that each body is parsed once for records and errors.
+    """
+    # As generated rows the parsed bodies are settled: later filters read them and are not pushed into the parse.
+    d = with_document(responses).select(F.inline(F.array(F.struct(*LOG_COLUMNS, "doc"))))
+    resp = V.field("doc", "response")
+    elems = F.when(V.is_object("doc"), F.when(V.is_array(resp), F.try_variant_get(resp, "$", "array<variant>"))
+                   .when(V.is_object(resp), F.array(resp)))
+    return (d.select(*LOG_COLUMNS, *_error_flags(), F.posexplode_outer(elems).alias("pos", "rec"))
+            .withColumn("pos", F.col("pos").cast("int")))
+
 
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The records among the rows of ``parse_records``."""
+    return parsed.where(F.col("pos").isNotNull()).drop("is_api_error", "is_quota_error")
 
-def error_counts(responses: DataFrame) -> DataFrame:
+
+def unwrap_variants(responses: DataFrame) -> DataFrame:
+    """One row per record a response carries, the record kept as a variant ``rec``."""
+    return records_of(parse_records(responses))
+
+
+def error_counts(parsed: DataFrame) -> DataFrame:
     """Responses per endpoint, and the API and quota errors among them; a response landed twice counts once."""
-    once = _classified(responses).select("endpoint", "seq", "is_api_error", "is_quota_error").distinct()
+    once = parsed.select("endpoint", "seq", "is_api_error", "is_quota_error").distinct()
     return once.groupBy("endpoint").agg(F.count("*").alias("n_responses"), F.count_if("is_api_error").alias("n_api_errors"),
                                         F.count_if("is_quota_error").alias("n_quota_errors"))
 
 
-def unwrap_variants(responses: DataFrame) -> DataFrame:
-    """One row per record a response carries, the record kept as a variant ``rec``.
+def response_times(responses: DataFrame) -> DataFrame:
+    """seq, collected_at and the error flags of every response; one landed several times under a seq counts once."""
+    return with_document(responses).select("seq", "collected_at", *_error_flags()).dropDuplicates(["seq"])
 
-    A ``response`` list gives its elements in order; an object (even ``{}``)
-    gives one row; anything else gives none.
+
+def quota_report(times: DataFrame) -> DataFrame:
+    """API errors and quota errors per UTC day of collection, and the calls made after the day's first quota error.
+
+    ``times`` is the result of ``response_times``, which is read twice. Days follow the session's time
+    zone. Calls at the very moment of the first quota error don't count as later ones.
     """
-    d = with_document(responses)
-    resp = V.field("doc", "response")
-    elems = (F.when(V.is_array(resp), F.try_variant_get(resp, "$", "array<variant>"))
-             .when(V.is_object(resp), F.array(resp)))
-    return (d.where(V.is_object("doc"))
-            .select(*LOG_COLUMNS, F.posexplode(elems).alias("pos", "rec"))
-            .withColumn("pos", F.col("pos").cast("int")))
+    dated = times.withColumn("day", F.to_date("collected_at"))
+    days = dated.groupBy("day").agg(F.count("*").alias("n_responses"), F.count_if("is_api_error").alias("n_errors"), F.count_if("is_quota_error").alias("n_quota"),
+                                    F.min(F.when(F.col("is_quota_error"), F.col("collected_at"))).alias("quota_at"))
+    late = (dated.join(days.select("day", "quota_at"), "day").where(F.col("collected_at") > F.col("quota_at"))
+            .groupBy("day").agg(F.count("*").alias("n_after_quota")))
+    return days.join(late, "day", "left").withColumn("n_after_quota", F.coalesce("n_after_quota", F.lit(0)))
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from flightlens.operators import responses as R
 from flightlens.operators import warehouse as W
 from flightlens.plans import collect as C
 from flightlens.plans import load as L
+from flightlens.plans import repair
 from flightlens.plans import report as RP
 from flightlens.plans import train as TR
 from flightlens.plans import workspace as WS
@@ -117,6 +118,11 @@ def lookup_refresh_plan(spark, folder):
                                  AS_OF, FRESH_HOURS)
 
 
+def quota_report(spark, folder):
+    """Errors per collection day, and calls made after the quota ran out."""
+    return R.quota_report(WS.materialize(R.response_times(_log(spark, folder))))
+
+
 # --- raw documents -----------------------------------------------------------
 
 def _merge_one(spark, folder, table, fn):
@@ -320,6 +326,20 @@ def duplicate_flight_keys(spark, folder):
     return W.duplicate_flight_keys(t["flights"], t["flight_delays"])
 
 
+def merge_duplicate_flights(spark, folder):
+    """Mend a warehouse that holds flights repeatedly; returns its facts as published."""
+    _prep(spark)
+    store = _seeded_store(spark, folder, "merge-flights", warehouse=WAREHOUSE)
+    repair.merge_duplicate_flights(store)
+    return store.read("flight_delays").select(*S.FLIGHT_DELAYS.fieldNames())
+
+
+def reconcile_warehouse(spark, folder):
+    """Every departure of the warehouse and of the raw documents, and how the two compare."""
+    t = _warehouse(spark, folder)
+    return repair.reconcile_warehouse(read_table(spark, folder, "delays_raw"), t)
+
+
 # --- reports ----------------------------------------------------------------------
 
 def pair_summary(spark, folder):
@@ -403,10 +423,11 @@ def _training_rows(spark, folder):
 
 
 def _model_path(spark, folder) -> str:
-    """Where the model of these training rows is saved: other rows, another path."""
+    """Where the model of these training rows and settings is saved: other rows or settings, another path."""
     rows = _training_rows(spark, folder)
     state = rows.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("s")).first()
-    return f"{WS.root(spark)}/models/{state.n}-{state.s}"
+    settings = "-".join(map(str, (M.NUM_TREES, M.MAX_DEPTH, M.MIN_ROWS_PER_LEAF, M.SEED, M.TEST_SIZE, M.FIT_ROWS)))
+    return f"{WS.root(spark)}/models/{state.n}-{state.s}-{settings}"
 
 
 def _saved_model(spark, folder) -> str:
@@ -457,3 +478,9 @@ def score_delay_requests(spark, folder):
     path = _saved_model(spark, folder)
     return TR.score_requests(spark, read_table(spark, folder, "score_requests"), path,
                              WS.fresh(spark, "scores"))
+
+
+def model_feature_importance(spark, folder):
+    """How much each airline, airport and number counts in the saved delay model."""
+    model, _ = MS.load_model(spark, _saved_model(spark, folder))
+    return M.feature_importance(model)

@@ -2,16 +2,17 @@
 
 Each write puts the tables of a commit into fresh directories, then
 publishes one small manifest naming those directories.  Readers resolve a
-table through the manifests, so they see a whole old or a whole new
-version and never a mix, and a job that dies half-way leaves only
-unreferenced directories.  A manifest may carry a tag (a stream's batch
-id, say) so a replayed batch can tell it already committed.
+table through the newest manifest, which lists all current tables, so they
+see a whole old or a whole new version and never a mix, and a job that dies
+half-way leaves only unreferenced directories.  A manifest may carry a tag,
+such as `stream:7` for a stream's seventh batch, so a replayed batch can
+tell it already committed; of tags alike up to the last colon the latest is kept.
 
 Large tables are partitioned: raw feed documents by the departure day in
-their key, facts by departure date.  A write may replace only some
-partitions of such a table; the others carry over from the previous
-version, so a batch of recent records rewrites recent days and not the
-whole history.  A full write replaces the table.  The store assumes one
+their key, or by flight where there is none; facts by departure date, and
+flights by a hash of their code.  A write may replace only some partitions
+of such a table; the others carry over from the previous version, so a
+batch of recent records rewrites recent days and not the whole history.  A full write replaces the table.  The store assumes one
 writer at a time.
 """
 
@@ -34,15 +35,23 @@ _MANIFEST = T.StructType([
     T.StructField("tag", T.StringType()),
 ])
 
-# A manifest row with this part resets a table: earlier partitions no longer count.
-_RESET = "*"
 NO_DAY = "none"
+FLIGHT_BUCKETS = 32
 
 
-def departure_day(dep_time_text: Column) -> Column:
-    """Partition value of a raw feed document: the 'yyyy-MM-dd' its departure time starts with, else 'none'."""
-    return F.coalesce(F.when(dep_time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"),
-                             F.substring(dep_time_text, 1, 10)), F.lit(NO_DAY))
+def flight_bucket(flight_code: Column) -> Column:
+    """Partition value of a flight, by a hash of its code; an empty code counts as none."""
+    code = F.coalesce(flight_code, F.lit(""))
+    return F.format_string("%02d", F.pmod(F.xxhash64(code), F.lit(FLIGHT_BUCKETS)))
+
+
+def departure_day(dep_time_text: Column, flight_code: Column) -> Column:
+    """Partition value of a raw feed document: the 'yyyy-MM-dd' its departure time starts with.
+
+    A document without such a day goes by its flight code, as in 'none-07'.
+    """
+    return F.coalesce(F.when(dep_time_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(dep_time_text, 1, 10)),
+                      F.concat(F.lit(NO_DAY + "-"), flight_bucket(flight_code)))
 
 
 def departure_date(dep_time: Column) -> Column:
@@ -52,27 +61,26 @@ def departure_date(dep_time: Column) -> Column:
 
 # Partition column and how to derive it, per partitioned table.
 PARTITIONS = {
-    "delays_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"))),
-    "flights_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"))),
+    "delays_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"), F.col("flight_iata"))),
+    "flights_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"), F.col("flight_iata"))),
+    "flights": ("bucket", lambda df: flight_bucket(F.col("flight_iata"))),
     "flight_delays": ("dep_date", lambda df: departure_date(F.col("dep_time_utc"))),
 }
 
 
+def _stream_of(tag: str) -> str:
+    return tag.rpartition(":")[0] or tag
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._state: tuple[int, dict[str, dict[str, str]], set[str]] | None = None
+        self._state: tuple[int, dict[str, dict[str, str]], dict[str, str]] | None = None
 
     # -- manifests -------------------------------------------------------
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST).json(f"{self.root}/_manifests/*")
-        except AnalysisException:
-            return None
-
-    def _latest(self) -> tuple[int, dict[str, dict[str, str]], set[str]]:
-        """Newest version, partition paths per table, and tags; read once, then kept current by ``write``."""
+    def _latest(self) -> tuple[int, dict[str, dict[str, str]], dict[str, str]]:
+        """Newest version, partition paths per table, and the latest tag per stream; read once, then kept by ``write``."""
         if self._state is None:
             self._state = self._read_state()
         return self._state
@@ -82,26 +90,26 @@ class TableStore:
         self._state = None
 
     def _read_state(self):
-        m = self._manifests()
-        if m is None:
-            return 0, {}, set()
-        rows = sorted(m.collect(), key=lambda r: r.version)
+        try:
+            newest = self.spark.read.format("binaryFile").load(f"{self.root}/_manifests/*").agg(F.max("path")).first()[0]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            newest = None
         tables: dict[str, dict[str, str]] = {}
-        tags, version = set(), 0
-        for r in rows:
-            version = max(version, r.version)
+        tags, version = {}, 0
+        for r in self.spark.read.schema(_MANIFEST).json(newest).collect() if newest else []:
+            version = r.version
             if r.tag:
-                tags.add(r.tag)
-            if not r.table_name:
-                continue
-            if r.part == _RESET:
-                tables[r.table_name] = {}
-            else:
-                tables.setdefault(r.table_name, {})[r.part] = r.path
+                tags[_stream_of(r.tag)] = r.tag
+            if r.table_name:
+                parts = tables.setdefault(r.table_name, {})
+                if r.path:
+                    parts[r.part] = r.path
         return version, tables, tags
 
     def has_tag(self, tag: str) -> bool:
-        return tag in self._latest()[2]
+        return self._latest()[2].get(_stream_of(tag)) == tag
 
     def tables(self) -> dict[str, dict[str, str]]:
         return self._latest()[1]
@@ -140,18 +148,19 @@ class TableStore:
         already there (such tables are not partitioned); the others replace
         the whole table.
         """
-        version, _, _ = self._latest()
+        version, tabs, tags = self._latest()
         version += 1
+        tabs = {name: dict(parts) for name, parts in tabs.items()}
         token = uuid.uuid4().hex[:12]
-        rows = []
         for name, df in tables.items():
             schema = schemas.STORED_TABLES.get(name)
             path = f"{self.root}/{name}/v{version:08d}-{token}"
             out = df if schema is None else df.select(
                 [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
                  for f in schema.fields])
+            parts = tabs.setdefault(name, {})
             if name not in partial and name not in added:
-                rows.append((version, name, _RESET, None, None))
+                parts.clear()
             if name in PARTITIONS:
                 col, derive = PARTITIONS[name]
                 # Rebalance on the partition column so that each partition is
@@ -159,32 +168,28 @@ class TableStore:
                 # and merges small ones), not by every task.
                 (out.withColumn(col, derive(out)).hint("rebalance", col)
                  .write.mode("errorifexists").partitionBy(col).parquet(path))
-                for value in self._written_partitions(path, col):
-                    rows.append((version, name, value, f"{path}/{col}={value}", None))
+                parts |= {value: f"{path}/{col}={value}" for value in self._written_partitions(path, col)}
             else:
                 out.hint("rebalance").write.mode("errorifexists").parquet(path)
-                rows.append((version, name, f"v{version:08d}" if name in added else "", path, None))
-        rows.append((version, None, None, None, tag))
+                parts[f"v{version:08d}" if name in added else ""] = path
+        if tag:
+            tags = tags | {_stream_of(tag): tag}
+        # A table without rows still has a row here, so that it counts as written.
+        rows = [(version, name, part, path, None) for name, parts in tabs.items() for part, path in (parts or {None: None}).items()]
+        rows += [(version, None, None, None, t) for t in tags.values() or [None]]
         (self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_manifests/{version:012d}-{token}"))
-        _, tabs, tags = self._latest()
-        tabs = {k: dict(v) for k, v in tabs.items()}
-        for _, name, part, p, _ in rows:
-            if not name:
-                continue
-            if part == _RESET:
-                tabs[name] = {}
-            else:
-                tabs.setdefault(name, {})[part] = p
-        self._state = (version, tabs, tags | ({tag} if tag else set()))
+        self._state = (version, tabs, tags)
         return version
 
     def _written_partitions(self, path: str, col: str) -> list[str]:
         """Partition values a write produced, from the file listing of its directory."""
         try:
             files = self.spark.read.parquet(path).inputFiles()
-        except AnalysisException:
-            return []
+        except AnalysisException as e:
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []  # no rows, so no files
         values = set()
         for f in files:
             for seg in f.split("/"):

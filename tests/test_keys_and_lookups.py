@@ -16,7 +16,7 @@ def test_error_counts_and_lineage(spark):
     log = spark.createDataFrame([quota, quota, (2, "delays", "AAA", None, '{"message": "down"}'),
                                  (3, "delays", "BBB", None, '{"response": [{"x": 1}, 5]}'),
                                  (4, "airports", "CCC", None, '{"response": {"y": 2}}')], S.API_RESPONSES)
-    assert sorted(map(tuple, R.error_counts(log).collect())) == [("airports", 1, 0, 0), ("delays", 3, 2, 1)]
+    assert sorted(map(tuple, R.error_counts(R.parse_records(log)).collect())) == [("airports", 1, 0, 0), ("delays", 3, 2, 1)]
     got = sorted((r.seq, r.pos, json.loads(r.record), r.meta.airport, r.meta.source) for r in R.stamp_lineage(log).collect())
     assert got == [(3, 0, {"x": 1}, "BBB", "feed_delays"), (4, 0, {"y": 2}, None, "lookup_airports")]
 
