@@ -18,16 +18,17 @@ def parse_strict(text) -> Column:
     """Parse JSON text to a variant, or NULL unless the text is exactly one JSON value.
 
     ``try_parse_json`` stops after the first value and ignores what follows,
-    so ``{"a":1} x`` would pass.  Wrapping the text in an array twice closes
-    that gap: a single complete value gives a one-element array when wrapped
-    as ``[text]`` and a two-element array when wrapped as ``[text,0]``;
-    trailing text of any kind breaks one of the two.
+    so ``{"a":1} x`` would pass.  The text is therefore parsed as the first
+    of two elements of an array, the second being the text's own hash: it is
+    found there only if the text is one whole value, since no text that
+    closes the array early goes on with its own hash.
     """
     t = _col(text)
-    one = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    two = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), "$", "array<variant>")
-    ok = (F.size(one) == 1) & (F.size(two) == 2)
-    return F.when(t.isNotNull() & ok, F.try_parse_json(t))
+    mark = F.xxhash64(t)
+    pair = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = lambda v: (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    # Bound to a variable, the parsed pair is computed once.
+    return F.transform(F.array(pair), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def is_strict_json(text) -> Column:
@@ -47,11 +48,13 @@ def field(v, name: str) -> Column:
 
 
 def is_object(v) -> Column:
-    return vtype(v).startswith("OBJECT")
+    """True for a JSON object, found without walking through what it holds."""
+    return F.try_variant_get(_col(v), "$", "struct<any:variant>").isNotNull()
 
 
-def is_array(v) -> Column:
-    return vtype(v).startswith("ARRAY")
+def elements(v) -> Column:
+    """The elements of a JSON array; NULL for anything else."""
+    return F.try_variant_get(_col(v), "$", "array<variant>")
 
 
 def is_string(v) -> Column:

@@ -75,8 +75,7 @@ def parse_records(responses: DataFrame) -> DataFrame:
     # As generated rows the parsed bodies are settled: later filters read them and are not pushed into the parse.
     d = with_document(responses).select(F.inline(F.array(F.struct(*LOG_COLUMNS, "doc"))))
     resp = V.field("doc", "response")
-    elems = F.when(V.is_object("doc"), F.when(V.is_array(resp), F.try_variant_get(resp, "$", "array<variant>"))
-                   .when(V.is_object(resp), F.array(resp)))
+    elems = F.coalesce(V.elements(resp), F.when(V.is_object(resp), F.array(resp)))
     return (d.select(*LOG_COLUMNS, *_error_flags(), F.posexplode_outer(elems).alias("pos", "rec"))
             .withColumn("pos", F.col("pos").cast("int")))
 
@@ -154,11 +153,8 @@ def record_counts(responses: DataFrame) -> DataFrame:
     """Per response: endpoint, request_code, seq and ``n``, the number of records it carries."""
     d = with_document(responses)
     resp = V.field("doc", "response")
-    n = F.coalesce(
-        F.when(V.is_object("doc"),
-               F.when(V.is_array(resp), F.size(F.try_variant_get(resp, "$", "array<variant>")))
-               .when(V.is_object(resp), F.lit(1))),
-        F.lit(0)).cast("long")
+    elems = V.elements(resp)
+    n = F.when(elems.isNotNull(), F.size(elems)).when(V.is_object(resp), F.lit(1)).otherwise(F.lit(0)).cast("long")
     return d.select("endpoint", "request_code", "seq", n.alias("n"))
 
 

@@ -97,8 +97,7 @@ def test_calls_after_the_quota_ran_out(spark):
 
 
 def test_each_body_is_parsed_once_per_plan(spark):
-    """Three parse calls make up one strict parse."""
     log = spark.createDataFrame([], S.API_RESPONSES)
     for job in (R.unwrap_responses, R.discover_airlines):
         plan = job(log)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.lower().count("parse_json") + plan.lower().count("parsejson") <= 3, job.__name__
+        assert plan.lower().count("parsejson(") == 1, job.__name__
