@@ -1,37 +1,46 @@
 """Drop lines that recur across documents, such as notices, navigation and licence lines.
 
 Lines are parsed as a log is: a tree of fixed depth sorts them by their number of words and their first
-words, with words that hold digits taken as variable. Where the lines of one leaf agree on most other
-words, they share a template, and the places where they differ are variable fields as well. A template
-recurs if many documents have it, wherever it stands in them. Copies of a document, edited ones too, count as
-one, so the lines of a document that was copied many times stay.
+words, with words that hold digits taken as variable. The lines of one leaf fall into templates: those that
+agree in all words, and those that agree in all but one word at the same place, which is then a variable
+field. A leaf may have any number of templates, and a line can belong to several. A template with a
+variable field needs other words beyond the leading ones, so sentences that merely begin alike share none.
+
+A template recurs if enough documents have it, wherever it stands in them. Copies of a document, edited ones
+too, count as one, so the lines of a document that was copied many times stay.
 
 All work is in built-in column functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.documents import with_texts
 from flightlens.plans import workspace
 
 LEADING = 3  # words that make up the levels of the tree below the number of words
-MIN_DOCUMENTS = 10  # documents from which on a template recurs, copies counted once
+AGREEING = 2  # further words that lines with a variable field have in common, at least
+MIN_DOCUMENTS = 10  # documents from which on a template recurs, copies counted once,
+MIN_SHARE = 0.0002  # or this share of all documents, if that is more
 PIECE = 8  # words that are looked up together in other documents
 COPIED = 0.8  # share of a document's words that others have too, from which on it is a copy
-AGREEMENT = 0.8  # share of a leaf's lines that have a word in common at a fixed place
-FIXED = 0.6  # share of places that must be fixed in a template
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, place, the text and the leaf of every line of at least LEADING words."""
-    cut = documents.select("doc_id", F.split("text", "\n").alias("lines"))
-    each = cut.select("doc_id", "lines", F.explode(F.sequence(F.lit(0), F.size("lines") - 1)).alias("place"))
-    text = F.trim(F.get("lines", F.col("place")))
-    line = each.select("doc_id", "place", text.alias("line"), F.split(text, " ").alias("words")).where(F.size("words") >= LEADING)
-    masked = [F.when(w.rlike("[0-9]"), "<*>").otherwise(w) for w in (F.get("words", F.lit(k)) for k in range(LEADING))]
-    return line.withColumn("leaf", F.xxhash64(F.size("words"), *masked)).drop("words")
+    """doc_id, place, leaf, literal template and the hashes of all words of every line that has words.
+
+    A word's hash includes its place, and a line is the exclusive or of its words' hashes: taking one word
+    out again is a single step, however long the line is.
+    """
+    cut = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    hashed = cut.select("doc_id", "place", F.transform(words, lambda w, i: F.xxhash64(F.when(w.rlike("[0-9]"), "<*>").otherwise(w), i)).alias("words")).where(F.size("words") > 0)
+    whole = hashed.withColumn("whole", F.aggregate("words", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
+    return whole.select("doc_id", "place", "words", "whole", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), F.xxhash64(F.size("words"), "whole").alias("template"))
 
 
 def copies(documents: DataFrame) -> DataFrame:
@@ -61,39 +70,42 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """doc_id and place (from 0) of every line whose template recurs."""
+def _recurring(held: DataFrame, key: str, least: int) -> DataFrame:
+    """The values of `key` that at least so many holders have."""
+    return held.select(key, "holder").distinct().groupBy(key).count().where(F.col("count") >= least).select(key)
+
+
+def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
+    """doc_id and place (from 0) of every line whose template recurs.
+
+    That takes `min_documents` documents, or the share `min_share` of all if that is more.
+    """
+    least = max(min_documents, math.ceil(min_share * documents.count()))
     group = _kept(copies(documents), "copies")
-    lines = _lines(documents).join(group, "doc_id", "left").withColumn("holder", F.coalesce("group", F.xxhash64("doc_id"))).drop("group")
-    busy = lines.select("leaf", "holder").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    found = _kept(lines.join(_kept(busy, "busy-leaves"), "leaf"), "recurring-leaves").withColumn("words", F.split("line", " "))
-
-    # How often the lines of a leaf have a given word at a given place, and what most of them have there.
-    word = F.when(F.col("word").rlike("[0-9]"), "<*>").otherwise(F.col("word"))
-    at = found.select("leaf", F.posexplode("words").alias("k", "word")).groupBy("leaf", "k", word.alias("word")).count()
-    common = at.groupBy("leaf", "k").agg(F.max(F.struct("count", "word")).alias("top"), F.sum("count").alias("n"))
-    fixed = F.when(F.col("top.count") >= AGREEMENT * F.col("n"), F.col("top.word")).otherwise("<*>")
-    template = (common.groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", fixed.alias("word")))), lambda x: x.word).alias("template"))
-                .where(F.size(F.filter("template", lambda w: w != "<*>")) >= FIXED * F.size("template")))
-    fits = F.forall(F.zip_with("template", "words", lambda t, w: (t == "<*>") | (t == w)), lambda x: x)
-    literal = F.xxhash64(F.transform("words", lambda w: F.when(w.rlike("[0-9]"), "<*>").otherwise(w)))
-    named = found.join(_kept(template, "line-templates"), "leaf", "left").select("doc_id", "place", "holder", F.when(F.col("template").isNotNull() & fits, F.col("leaf")).otherwise(literal).alias("template"))
-    recurring = named.select("template", "holder").distinct().groupBy("template").count().where(F.col("count") >= min_documents).select("template")
-    return named.join(_kept(recurring, "recurring-templates"), "template").select("doc_id", "place")
-
-
-def drop_recurring(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    lines = _lines(documents)
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.join(group, "doc_id", "left").withColumn("holder", F.coalesce("group", F.xxhash64("doc_id"))).drop("group")
+
+    named = _kept(held(lines.select("doc_id", "place", "leaf", "template")), "named-lines")
+    literal = _kept(_recurring(named, "template", least), "recurring-lines")
+    # A variable field can only recur where the leaf does.
+    busy = _kept(_recurring(named, "leaf", least), "busy-leaves")
+    open_ = lines.where(F.size("words") > LEADING + AGREEING).join(busy, "leaf").join(literal, "template", "left_anti")
+    fields = F.transform(F.slice("words", LEADING + 1, F.size("words")), lambda w, i: F.xxhash64(F.size("words"), i, F.col("whole").bitwiseXOR(w)))
+    variable = _kept(held(open_.select("doc_id", "place", F.explode(fields).alias("template"))), "variable-lines")
+    found = variable.join(_kept(_recurring(variable, "template", least), "recurring-fields"), "template")
+    return named.join(literal, "template").select("doc_id", "place").union(found.select("doc_id", "place")).distinct()
+
+
+def drop_recurring(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
     """The documents, all columns kept, without their recurring lines.
 
     A text that loses lines gets a new n_chars, if there is such a column; one that consists of such
-    lines only becomes empty. Null texts stay null, and rows are neither added nor dropped. Doc_ids are
-    unique and not null.
+    lines only becomes empty. Null texts stay null, lines without words stay, and rows are neither added nor
+    dropped. An empty table gives an empty result. Doc_ids are unique and not null.
     """
-    gone = recurring_lines(documents, min_documents).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
+    gone = recurring_lines(documents, min_documents, min_share).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
     # A numbered line is kept unless its number is listed.
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    out = documents.join(gone, "doc_id", "left").withColumn("text", text).drop("_gone")
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(documents.columns)
+    kept = lambda text: F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    return with_texts(documents, gone, lambda text: F.when(F.col("_gone").isNull(), text).otherwise(kept(text)))

@@ -119,7 +119,7 @@ def _grow(nodes: DataFrame, folder: str, levels: int) -> int:
 
     layer = 0
     while True:
-        (nodes.withColumn("block", F.shiftright("place", levels)).groupBy("tree", "block").applyInArrow(run, BLOCK)
+        (nodes.withColumn("block", F.shiftright("place", levels)).repartition("tree", "block").groupBy("tree", "block").applyInArrow(run, BLOCK)
          .write.parquet(f"{folder}/layer-{layer}"))
         done = nodes.sparkSession.read.parquet(f"{folder}/layer-{layer}")
         nodes = done.where(F.col("height") > levels).select("tree", F.col("block").alias("place"), F.col("root").alias("hash"), (F.col("height") - levels).alias("height"))
@@ -217,8 +217,9 @@ def write_manifest(documents: DataFrame, folder: str, levels: int = BLOCK_LEVELS
     leaves = leaf_hashes(documents).join(named, F.col("lang").eqNullSafe(F.col("of"))).select("doc_id", "leaf", "tree")
     numbered(leaves, "tree", "doc_id").write.parquet(f"{folder}/leaves")
     leaves = spark.read.parquet(f"{folder}/leaves")
-    heights = leaves.groupBy("tree").agg(F.count("*").alias("n")).select("tree", _height("n").alias("height"))
-    layers = _grow(leaves.join(heights, "tree").select("tree", "place", F.col("leaf").alias("hash"), "height"), f"{folder}/trees", levels)
+    # Written, so that the planner knows their size and need not deal out a common language by its number.
+    leaves.groupBy("tree").agg(F.count("*").alias("n")).select("tree", _height("n").alias("height")).write.parquet(f"{folder}/heights")
+    layers = _grow(leaves.join(spark.read.parquet(f"{folder}/heights"), "tree").select("tree", "place", F.col("leaf").alias("hash"), "height"), f"{folder}/trees", levels)
     trees = Manifest(spark, folder, layers, 0, levels)
     roots = trees.roots(trees.layers)
     height = max(0, roots.count() - 1).bit_length()

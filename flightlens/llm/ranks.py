@@ -23,6 +23,7 @@ def numbered(table: DataFrame, group: str | None, *order: str) -> DataFrame:
     rows = spark.read.parquet(path)
     by = [group] if group else []
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = (rows.groupBy(*by, "_part").agg(F.count("*").alias("_n"), F.min("_nr").alias("_first"))
-            .select(*by, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    return rows.join(runs, [*by, "_part"]).withColumn("place", F.col("_nr") - F.col("_first") + F.col("_before")).select(*table.columns, "place")
+    (rows.groupBy(*by, "_part").agg(F.count("*").alias("_n"), F.min("_nr").alias("_first"))
+            .select(*by, "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+     .write.parquet(path + "-runs"))
+    return rows.join(spark.read.parquet(path + "-runs"), [*by, "_part"]).withColumn("place", F.col("_nr") - F.col("_first") + F.col("_before")).select(*table.columns, "place")

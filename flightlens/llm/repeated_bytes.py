@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm import texts
+from flightlens.llm.documents import with_texts
 from flightlens.llm.repeated_windows import picked
 from flightlens.plans import workspace
 
@@ -202,7 +203,4 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([rest[a:b].decode("utf-8", "ignore") for a, b in zip(left[:-1], left[1:])], pa.string())], names=["doc_id", "_left"])
 
     changed = open_.join(copies, "doc_id", "left_anti").mapInArrow(cut, "doc_id long, _left string").union(copies.select("doc_id", F.lit("").alias("_left")))
-    out = documents.join(changed, "doc_id", "left").withColumn("text", F.coalesce("_left", "text"))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(documents.columns)
+    return with_texts(documents, changed, lambda text: F.coalesce("_left", text))

@@ -51,7 +51,7 @@ class Words:
         """SHA-256 of each row's kept words, joined by single spaces."""
         size = np.where(keep, self.end - self.start + 1, 0)
         chosen = np.flatnonzero(keep)
-        joined = self.data[np.minimum(texts.ragged(self.start[chosen], size[chosen]), len(self.data) - 1)] if len(chosen) else self.data[:0]
+        joined = self.data[np.minimum(texts.ragged(self.start[chosen], size[chosen]), len(self.data) - 1)] if len(chosen) else np.zeros(0, np.uint8)
         joined[np.cumsum(size[chosen]) - 1] = 0x20
         ends = np.concatenate(([0], np.cumsum(size)))[self.first]
         view = memoryview(joined)

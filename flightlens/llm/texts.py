@@ -16,20 +16,20 @@ PIECE_BYTES = 1 << 22
 WORD_SPACE = np.zeros(256, bool)
 WORD_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BASE = 0x9E3779B97F4A7C13
 _CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
-_powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
+_FIELDS = ((2**31 - 1, 1103515245), (2**31 - 19, 1812433253))  # primes and a base for each
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power(sign: int, n: int) -> np.ndarray:
-    """The first n powers of the base (sign 1) or of its inverse modulo 2**64 (sign -1)."""
-    if len(_powers[sign]) < n:
-        p = np.full(1 << (n - 1).bit_length(), pow(_BASE, sign, 1 << 64), np.uint64)
-        p[0] = 1
-        _powers[sign] = np.multiply.accumulate(p)
-    return _powers[sign][:n]
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """The first n powers of a base modulo a prime."""
+    p = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(p) < n:
+        p = np.concatenate((p, p * np.uint64(pow(base, len(p), prime)) % np.uint64(prime)))
+    _powers[base, prime] = p
+    return p[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -40,15 +40,25 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes of any spans of a sequence of 64-bit codes, each in constant time."""
+    """Hashes of any spans of a sequence of 64-bit codes, each in constant time.
+
+    Spans are polynomials modulo two primes. Modulo a power of two, some repetitive texts would have equal
+    hashes whatever the base.
+    """
 
     def __init__(self, codes: np.ndarray):
-        self._sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(codes * _power(1, max(1, len(codes)))[: len(codes)], out=self._sums[1:])
+        self._sums = []
+        for prime, base in _FIELDS:
+            p, sums = np.uint64(prime), np.zeros(len(codes) + 1, np.uint64)
+            np.cumsum(codes % p * _power(base, prime, len(codes)) % p, out=sums[1:])
+            self._sums.append(sums)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        raw = (self._sums[end] - self._sums[start]) * _power(-1, len(self._sums))[start]
-        return mix(raw + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        out = (end - start).astype(np.uint64)
+        for (prime, base), sums in zip(_FIELDS, self._sums):
+            p, back = np.uint64(prime), _power(pow(base, -1, prime), prime, len(sums))
+            out = mix((out << np.uint64(31)) ^ ((sums[end] - sums[start]) % p * back[start] % p))
+        return out
 
 
 def byte_codes(data: np.ndarray, lower: bool = False) -> np.ndarray:
