@@ -12,6 +12,7 @@ from flightlens.llm import length_buckets, line_templates, ngram_join, repeated_
 from flightlens.plans import workspace
 
 TOXIC_FROM = 0.5
+PASSAGE_BYTES = 200  # passages of more than 50 words are hardly ever shorter
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without long strings that occur more than once."""
-    return repeated_bytes.remove_repeated(docs)
+    return repeated_bytes.remove_repeated(docs, PASSAGE_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
