@@ -36,9 +36,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     A word's hash includes its place, and a line is the exclusive or of its words' hashes: taking one word
     out again is a single step, however long the line is.
     """
-    cut = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    hashed = cut.select("doc_id", "place", F.transform(words, lambda w, i: F.xxhash64(F.when(w.rlike("[0-9]"), "<*>").otherwise(w), i)).alias("words")).where(F.size("words") > 0)
+    line = F.btrim(F.col("line"), F.lit(" \t\n\x0b\f\r"))
+    cut = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).select("doc_id", "place", line.alias("line")).where("line != ''")
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
+    hashed = cut.select("doc_id", "place", F.transform(F.split(masked, r"\s+"), lambda w, i: F.xxhash64(w, i)).alias("words"))
     whole = hashed.withColumn("whole", F.aggregate("words", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
     return whole.select("doc_id", "place", "words", "whole", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), F.xxhash64(F.size("words"), "whole").alias("template"))
 
@@ -82,12 +83,12 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     """
     least = max(min_documents, math.ceil(min_share * documents.count()))
     group = _kept(copies(documents), "copies")
-    lines = _lines(documents)
+    lines = _kept(_lines(documents), "hashed-lines")  # texts are parsed once
 
     def held(rows: DataFrame) -> DataFrame:
         return rows.join(group, "doc_id", "left").withColumn("holder", F.coalesce("group", F.xxhash64("doc_id"))).drop("group")
 
-    named = _kept(held(lines.select("doc_id", "place", "leaf", "template")), "named-lines")
+    named = held(lines.select("doc_id", "place", "leaf", "template"))
     literal = _kept(_recurring(named, "template", least), "recurring-lines")
     # A variable field can only recur where the leaf does.
     busy = _kept(_recurring(named, "leaf", least), "busy-leaves")
