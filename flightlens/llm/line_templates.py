@@ -33,14 +33,14 @@ COPIED = 0.8  # share of a document's words that others have too, from which on
 def _lines(documents: DataFrame) -> DataFrame:
     """doc_id, place, leaf, literal template and the hashes of all words of every line that has words.
 
-    A word's hash includes its place, and a line is the exclusive or of its words' hashes: taking one word
-    out again is a single step, however long the line is.
+    A word's hash includes its place and has 32 bits, since hashes of all words are written. A line is the exclusive
+    or of what its words' hashes spread to: taking one word out again is a single step, however long the line is.
     """
     line = F.btrim(F.col("line"), F.lit(" \t\n\x0b\f\r"))
     cut = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).select("doc_id", "place", line.alias("line")).where("line != ''")
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
-    hashed = cut.select("doc_id", "place", F.transform(F.split(masked, r"\s+"), lambda w, i: F.xxhash64(w, i)).alias("words"))
-    whole = hashed.withColumn("whole", F.aggregate("words", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
+    hashed = cut.select("doc_id", "place", F.transform(F.split(masked, r"\s+"), lambda w, i: F.hash(w, i)).alias("words"))
+    whole = hashed.withColumn("whole", F.aggregate("words", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(F.xxhash64(y))))
     return whole.select("doc_id", "place", "words", "whole", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), F.xxhash64(F.size("words"), "whole").alias("template"))
 
 
@@ -93,7 +93,7 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     # A variable field can only recur where the leaf does.
     busy = _kept(_recurring(named, "leaf", least), "busy-leaves")
     open_ = lines.where(F.size("words") > LEADING + AGREEING).join(busy, "leaf").join(literal, "template", "left_anti")
-    fields = F.transform(F.slice("words", LEADING + 1, F.size("words")), lambda w, i: F.xxhash64(F.size("words"), i, F.col("whole").bitwiseXOR(w)))
+    fields = F.transform(F.slice("words", LEADING + 1, F.size("words")), lambda w, i: F.xxhash64(F.size("words"), i, F.col("whole").bitwiseXOR(F.xxhash64(w))))
     variable = _kept(held(open_.select("doc_id", "place", F.explode(fields).alias("template"))), "variable-lines")
     found = variable.join(_kept(_recurring(variable, "template", least), "recurring-fields"), "template")
     return named.join(literal, "template").select("doc_id", "place").union(found.select("doc_id", "place")).distinct()
