@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions import text as X
+
 ROUTE_KEY = ["flight_iata", "dep_airport_id", "arr_airport_id"]
 DEPARTURE_KEY = ["flight_iata", "dep_airport", "arr_airport", "dep_time_utc"]
 COMPARED = ["arr_delay", "arr_estimated_utc", "arr_time_utc", "dep_delay", "dep_estimated_utc", "duration", "status", "total_delay"]
@@ -29,6 +31,45 @@ def without_repeats(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*[F.col(c).alias(f"_{c}") for c in ROUTE_KEY]).agg(F.min_by(row, "flight_id").alias("r")).select("r.*")
 
 
+def _spelling_groups(members: DataFrame, id_column: str) -> DataFrame:
+    """Members with `code`, their cleaned code, and `own`, which keeps those without a code apart."""
+    return members.select("*", X.clean_code("iata_code").alias("code"), F.when(F.col("iata_code").isNull(), F.col(id_column)).alias("own"))
+
+
+def moved_members(members: DataFrame, id_column: str) -> DataFrame:
+    """member_id and kept_id of every airline or airport that spells the code of one with a smaller id differently."""
+    m = _spelling_groups(members, id_column)
+    kept = m.groupBy("code", "own").agg(F.min(id_column).alias("kept_id"))
+    both = m.join(kept, same_key(m, kept, ["code", "own"]))
+    return both.where(F.col(id_column) != F.col("kept_id")).select(F.col(id_column).alias("member_id"), "kept_id")
+
+
+def without_spellings(members: DataFrame, id_column: str) -> DataFrame:
+    """One airline or airport per code, stripped of white space and in upper case: the one with the smallest id.
+
+    Its ICAO code and name are each the first non-null value of all spellings, the clean one first, then by id,
+    together with the order of the observation that set it. An empty text is a value.
+    """
+    m = _spelling_groups(members, id_column)
+    rank = F.struct(F.col("iata_code") != F.col("code"), F.col(id_column))
+    first = lambda value, order: F.min(F.when(F.col(value).isNotNull(), F.struct(rank.alias("rank"), value, order))).alias(f"first_{value}")
+    one = m.groupBy("code", "own").agg(F.min(id_column).alias(id_column), first("icao_code", "icao_ord"), first("name", "name_ord"))
+    return one.select(id_column, F.col("code").alias("iata_code"), "first_icao_code.icao_code", "first_name.name", "first_icao_code.icao_ord", "first_name.name_ord")
+
+
+def refer_to_kept(flights: DataFrame, moved: dict[str, DataFrame]) -> DataFrame:
+    """Flights with the ids of members that went replaced by those kept; `changed` marks the flights this concerns.
+
+    `moved` holds `moved_members` per id column of flights. Null and unknown ids stay.
+    """
+    changed, columns = F.lit(False), {c: F.col(c) for c in flights.columns}
+    for c, members in moved.items():
+        flights = flights.join(members.select(F.col("member_id").alias(f"{c}_old"), F.col("kept_id").alias(f"{c}_new")), F.col(c) == F.col(f"{c}_old"), "left")
+        columns[c] = F.coalesce(f"{c}_new", c).alias(c)
+        changed = changed | F.col(f"{c}_new").isNotNull()
+    return flights.select(*columns.values(), changed.alias("changed"))
+
+
 def merge_moved_facts(flight_delays: DataFrame, moved: DataFrame) -> DataFrame:
     """Facts under the flights kept, one per flight and departure: the one collected last, with all its values.
 

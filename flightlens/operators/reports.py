@@ -202,14 +202,6 @@ def hourly_profile(flight_delays: DataFrame, flights: DataFrame, airports: DataF
 
 def filter_options(pairs: DataFrame) -> DataFrame:
     """Filter choices (airport and airline labels) and scoring codes, from the unfiltered summary."""
-    lab = label_pairs(pairs)
-    parts = [
-        lab.select(F.lit("airport_label").alias("kind"), F.col("airport_label").alias("value")),
-        lab.select(F.lit("airline_label").alias("kind"), F.col("airline_label").alias("value")),
-        pairs.select(F.lit("airline_code").alias("kind"), F.col("airline").alias("value")),
-        pairs.select(F.lit("airport_code").alias("kind"), F.col("airport").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("value").isNotNull()).distinct()
+    choices = {"airport_label": "airport_label", "airline_label": "airline_label", "airline_code": "airline", "airport_code": "airport"}
+    each = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value")) for kind, column in choices.items())))
+    return label_pairs(pairs).select(each).where(F.col("value").isNotNull()).distinct()

@@ -430,42 +430,56 @@ def load_counts(prepared: DataFrame, airports_raw: DataFrame, airlines_raw: Data
                     F.count_if(~ok).cast("long").alias("n_errors"))
 
 
-def _dup_count(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows whose non-NULL key occurs more than once (keys with a NULL part are exempt)."""
-    nn = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    g = df.where(nn).groupBy(*cols).count().where(F.col("count") > 1)
-    return g.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations"))
+# Every rule of the warehouse by table: what it forbids, and of which columns.
+RULES = {
+    "airports": {"pk": ("repeats", ["airport_id"]), "unique_iata": ("repeats", ["iata_code"]), "not_null_iata": ("nulls", ["iata_code"])},
+    "airlines": {"pk": ("repeats", ["airline_id"]), "unique_iata": ("repeats", ["iata_code"]), "not_null_iata": ("nulls", ["iata_code"])},
+    "flights": {"pk": ("repeats", ["flight_id"]), "fk_airline": ("airlines", ["airline_id"]),
+                "fk_dep_airport": ("airports", ["dep_airport_id"]), "fk_arr_airport": ("airports", ["arr_airport_id"])},
+    "flight_delays": {"pk": ("repeats", ["delay_id"]), "not_null_flight_id": ("nulls", ["flight_id"]),
+                      "unique_flight_departure": ("repeats", ["flight_id", "dep_time_utc"]), "fk_flight": ("flights", ["flight_id"])},
+}
 
 
-def _fk_count(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
-    r = ref.select(F.col(ref_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    miss = df.where(F.col(col).isNotNull()).join(r, col, "left_anti")
-    return miss.agg(F.count("*").cast("long").alias("violations"))
+def _rule_keys(name: str, table: DataFrame) -> DataFrame:
+    """The keys a table contributes to every rule that concerns it, found in one scan.
+
+    `used` is 1 where the rule restricts the row, and 0 where the row only defines a key that others refer to.
+    """
+    def key(owner, rule, columns, used, when):
+        parts = {"bigint": None, "string": None, "timestamp": None}
+        for c in columns:
+            parts[table.schema[c].dataType.simpleString()] = c
+        values = [(F.col(c) if c else F.lit(None)).cast(t).alias(f"k_{t}") for t, c in parts.items()]
+        return F.when(when, F.struct(F.lit(owner).alias("table_name"), F.lit(rule).alias("rule"), *values, F.lit(used).alias("used")))
+
+    filled = lambda columns: reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    keys = []
+    for owner, rules in RULES.items():
+        for rule, (forbids, columns) in rules.items():
+            if owner == name:
+                keys.append(key(owner, rule, columns, 1, ~filled(columns) if forbids == "nulls" else filled(columns)))
+            elif forbids == name:
+                keys.append(key(owner, rule, table.columns[:1], 0, filled(table.columns[:1])))
+    return table.select(F.inline(F.array_compact(F.array(*keys))))
 
 
 def audit_constraints(airports: DataFrame, airlines: DataFrame, flights: DataFrame,
                       flight_delays: DataFrame) -> DataFrame:
-    """Breaches of the warehouse's primary-key, unique, not-null and foreign-key rules (14 rows)."""
-    def nulls(df, col):
-        return df.agg(F.count_if(F.col(col).isNull()).cast("long").alias("violations"))
-    checks = [
-        ("airports", "pk", _dup_count(airports, ["airport_id"])),
-        ("airports", "unique_iata", _dup_count(airports, ["iata_code"])),
-        ("airports", "not_null_iata", nulls(airports, "iata_code")),
-        ("airlines", "pk", _dup_count(airlines, ["airline_id"])),
-        ("airlines", "unique_iata", _dup_count(airlines, ["iata_code"])),
-        ("airlines", "not_null_iata", nulls(airlines, "iata_code")),
-        ("flights", "pk", _dup_count(flights, ["flight_id"])),
-        ("flights", "fk_airline", _fk_count(flights, "airline_id", airlines, "airline_id")),
-        ("flights", "fk_dep_airport", _fk_count(flights, "dep_airport_id", airports, "airport_id")),
-        ("flights", "fk_arr_airport", _fk_count(flights, "arr_airport_id", airports, "airport_id")),
-        ("flight_delays", "pk", _dup_count(flight_delays, ["delay_id"])),
-        ("flight_delays", "not_null_flight_id", nulls(flight_delays, "flight_id")),
-        ("flight_delays", "unique_flight_departure", _dup_count(flight_delays, ["flight_id", "dep_time_utc"])),
-        ("flight_delays", "fk_flight", _fk_count(flight_delays, "flight_id", flights, "flight_id")),
-    ]
-    parts = [df.select(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), "violations") for t, r, df in checks]
-    return reduce(DataFrame.unionByName, parts)
+    """Breaches of the warehouse's primary-key, unique, not-null and foreign-key rules (14 rows).
+
+    Each table is scanned once, and all keys are counted in one aggregation, which every task begins before
+    the shuffle. Keys with a null part repeat nothing and refer to nothing.
+    """
+    tables = {"airports": airports, "airlines": airlines, "flights": flights, "flight_delays": flight_delays}
+    seen = reduce(DataFrame.unionByName, [_rule_keys(n, t.select(*S.WAREHOUSE_TABLES[n].fieldNames())) for n, t in tables.items()])
+    counts = seen.groupBy("table_name", "rule", "k_bigint", "k_string", "k_timestamp").agg(
+        F.sum("used").alias("n"), F.count_if(F.col("used") == 0).alias("defined"))
+    kinds = [(t, r, forbids if forbids in ("repeats", "nulls") else "unknown") for t, rules in RULES.items() for r, (forbids, _) in rules.items()]
+    rules = airports.sparkSession.createDataFrame(kinds, "table_name string, rule string, forbids string")
+    breach = F.when(F.col("forbids") == "repeats", F.col("n") > 1).when(F.col("forbids") == "unknown", F.col("defined") == 0).otherwise(F.lit(True))
+    return (rules.join(counts, ["table_name", "rule"], "left").groupBy("table_name", "rule")
+            .agg(F.coalesce(F.sum(F.when(breach, F.col("n"))), F.lit(0)).cast("long").alias("violations")))
 
 
 def duplicate_flight_keys(flights: DataFrame, flight_delays: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlens import schemas as S
 from flightlens import session
+from flightlens.operators import history as H
 from flightlens.operators import model as M
 from flightlens.operators import model_store as MS
 from flightlens.operators import raw_merge as RM
@@ -149,6 +150,14 @@ def merge_raw_airlines(spark, folder):
     return _merge_one(spark, folder, "airlines_raw", RM.merge_raw_airlines)
 
 
+def delay_history(spark, folder):
+    """Every version of each departure's status and delays, as published."""
+    log = _log(spark, folder)
+    store = TableStore(spark, WS.fresh(spark, "delay-history"))
+    store.write({"delay_history": H.delay_history(read_table(spark, folder, "delays_raw"), log)})
+    return store.read("delay_history")
+
+
 def _seeded_store(spark, folder, name, raw=(), warehouse=()) -> TableStore:
     """A fresh store holding the landed raw and warehouse tables as its current state."""
     store = TableStore(spark, WS.fresh(spark, name))
@@ -334,6 +343,19 @@ def merge_duplicate_flights(spark, folder):
     return store.read("flight_delays").select(*S.FLIGHT_DELAYS.fieldNames())
 
 
+def unify_member_codes(spark, folder):
+    """Mend a warehouse that spells codes in several ways; returns its facts with the members they belong to."""
+    _prep(spark)
+    store = _seeded_store(spark, folder, "unify-codes", warehouse=WAREHOUSE)
+    repair.unify_member_codes(store)
+    named = lambda table, key, name: store.read(table).select(F.col(S.ALL_TABLES[table][0].name).alias(key), F.col("iata_code").alias(name), F.col("name").alias(f"{name}_name"))
+    flights = (store.read("flights").join(named("airlines", "airline_id", "airline"), "airline_id", "left")
+               .join(named("airports", "dep_airport_id", "dep_airport"), "dep_airport_id", "left")
+               .join(named("airports", "arr_airport_id", "arr_airport"), "arr_airport_id", "left"))
+    return store.read("flight_delays").join(flights, "flight_id", "left").select(
+        "delay_id", "flight_id", "airline", "airline_name", "dep_airport", "dep_airport_name", "arr_airport")
+
+
 def reconcile_warehouse(spark, folder):
     """Every departure of the warehouse and of the raw documents, and how the two compare."""
     t = _warehouse(spark, folder)

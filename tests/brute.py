@@ -72,8 +72,11 @@ def _order_time(t):
     return (t is not None, t.replace(tzinfo=None) if t is not None else MIN_TS)
 
 
-def merge_feed(current_rows, log_rows, endpoint, source):
-    """current_rows: (flight_iata, dep_time_utc, payload, meta); log_rows: dicts of the response log."""
+def feed_observations(current_rows, log_rows, endpoint, source):
+    """Per key, the observations (order, fields, meta), oldest first.
+
+    current_rows: (flight_iata, dep_time_utc, payload, meta); log_rows: dicts of the response log.
+    """
     obs = {}
     for fi, dtu, payload, meta in current_rows:
         t = meta["collected_at"] if meta else None
@@ -92,9 +95,15 @@ def merge_feed(current_rows, log_rows, endpoint, source):
             key = (_s(rec.get("flight_iata")), _s(rec.get("dep_time_utc")))
             meta = {"airport": r["request_code"], "collected_at": r["collected_at"], "source": source}
             obs.setdefault(key, []).append((_order_time(r["collected_at"]) + (1, r["seq"], pos, ""), rec, meta))
-    out = {}
-    for key, items in obs.items():
+    for items in obs.values():
         items.sort(key=lambda x: x[0])
+    return obs
+
+
+def merge_feed(current_rows, log_rows, endpoint, source):
+    """The merged document and lineage of every key; inputs as for feed_observations."""
+    out = {}
+    for key, items in feed_observations(current_rows, log_rows, endpoint, source).items():
         doc, meta = {}, None
         for _, fields, m in items:
             doc.update(fields)
@@ -212,6 +221,24 @@ def validate(payload: dict):
     return "ok"
 
 
+def delay_history(current_rows, log_rows):
+    """Rows (flight_iata, dep_time_utc, valid_from, valid_to, status, dep_delay, arr_delay, total_delay)."""
+    out = []
+    for key, items in feed_observations(current_rows, log_rows, "delays", "feed_delays").items():
+        doc, at = {}, {}
+        for order, fields, _ in items:
+            doc.update(fields)
+            n = normalize(doc)
+            at[order[1] if order[0] else None] = (_text(doc.get("status")), n["dep_delay"], n["arr_delay"], n["total_delay"])
+        versions = []
+        for t, values in at.items():
+            if not versions or versions[-1][1] != values:
+                versions.append((t, values))
+        for (t, values), later in zip(versions, [*versions[1:], (None, None)]):
+            out.append((*key, t, later[0], *values))
+    return out
+
+
 def _nz(v):
     return v if isinstance(v, str) and v != "" else None
 

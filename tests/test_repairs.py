@@ -101,3 +101,55 @@ def test_each_body_is_parsed_once_per_plan(spark):
     for job in (R.unwrap_responses, R.discover_airlines):
         plan = job(log)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.lower().count("parsejson(") == 1, job.__name__
+
+
+def unified(rows, id_column):
+    """Kept rows by id, and the kept id of every id, stated in plain Python."""
+    groups = {}
+    for r in sorted(rows, key=lambda r: (r["iata_code"] != r["iata_code"].strip().upper(), r[id_column])):
+        groups.setdefault(r["iata_code"].strip().upper(), []).append(r)
+    kept, target = {}, {}
+    for code, members in groups.items():
+        first = lambda c: next((m[c] for m in members if m[c] is not None), None)
+        smallest = min(m[id_column] for m in members)
+        kept[smallest] = (code, first("icao_code"), first("name"))
+        target |= {m[id_column]: smallest for m in members}
+    return kept, target
+
+
+def test_each_code_is_one_member(spark, folder):
+    store = TableStore(spark, WS.fresh(spark, "test-unify"))
+    store.write(read_tables(spark, folder, *runs.WAREHOUSE))
+    repair.unify_member_codes(store)
+    airlines, airline_of = unified(rows_of(folder, "airlines"), "airline_id")
+    airports, airport_of = unified(rows_of(folder, "airports"), "airport_id")
+    stored = lambda table: {r[0]: tuple(r[1:4]) for r in store.read(table).collect()}
+    assert stored("airlines") == airlines and stored("airports") == airports
+    # Flights that agree once they refer to the members kept are one flight, and so are their departures.
+    flights, flight_of, key_of = {}, {}, {}
+    for f in sorted(rows_of(folder, "flights"), key=lambda f: f["flight_id"]):
+        ends = tuple(airport_of.get(f[c], f[c]) for c in ("dep_airport_id", "arr_airport_id"))
+        flight_of[f["flight_id"]] = key_of.setdefault((f["flight_iata"], *ends), f["flight_id"])
+        flights.setdefault(flight_of[f["flight_id"]], (airline_of.get(f["airline_id"], f["airline_id"]), *ends))
+    assert {r.flight_id: (r.airline_id, r.dep_airport_id, r.arr_airport_id) for r in store.read("flights").collect()} == flights
+    best = {}
+    for r in rows_of(folder, "flight_delays"):
+        k = (flight_of.get(r["flight_id"], r["flight_id"]), r["dep_time_utc"])
+        best[k] = max(best.get(k, (False, 0, 0)), (r["collected_at"] is not None, r["collected_at"] or 0, r["delay_id"]))
+    assert sorted((r.delay_id, r.flight_id) for r in store.read("flight_delays").collect()) == sorted((b[2], k[0]) for k, b in best.items())
+    version = store._latest()[0]
+    assert not repair.unify_member_codes(store) and store._latest()[0] == version
+
+
+def test_spellings_of_a_code(spark):
+    # Made up: three spellings of one airline, an airline with an unclean code only, and one without any code.
+    airlines = [(5, "AF", None, "Clean"), (3, " af\t", "", "Padded"), (2, "af", "AFR", None), (9, "ba ", None, None), (10, None, "X", None), (11, None, None, "Y")]
+    store = TableStore(spark, WS.fresh(spark, "test-spellings"))
+    flights = [(1, "AF1", None, None, 5, 1, 2), (2, "AF2", None, None, None, 1, 2), (3, "AF3", None, None, 77, 1, 2), (4, "AF1", None, None, 3, 1, 2)]
+    store.write({"airlines": spark.createDataFrame(airlines, S.AIRLINES), "flights": spark.createDataFrame(flights, S.FLIGHTS),
+                 "flight_delays": spark.createDataFrame([fact(1, 1, 0, 1), fact(2, 4, 0, 2), fact(3, 2, 0, 1)], S.FLIGHT_DELAYS)})
+    assert repair.unify_member_codes(store)
+    assert sorted(tuple(r[:4]) for r in store.read("airlines").collect()) == [(2, "AF", "AFR", "Clean"), (9, "BA", None, None), (10, None, "X", None), (11, None, None, "Y")]
+    assert {r.flight_id: r.airline_id for r in store.read("flights").collect()} == {1: 2, 2: None, 3: 77}
+    assert {r.delay_id: r.flight_id for r in store.read("flight_delays").collect()} == {2: 1, 3: 2}
+    assert not repair.unify_member_codes(store)
