@@ -16,9 +16,9 @@ PASSAGE_BYTES = 200  # passages of more than 50 words are hardly ever shorter
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a classifier chain, fitted on the labelled ones, does not find toxic."""
+    """Documents that a classifier chain, fitted on the labelled ones, does not find toxic; all, if none is labelled."""
     models = toxicity.train(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    return toxicity.score(docs, models).where(f"p_toxic < {TOXIC_FROM}").select(docs.columns)
+    return toxicity.score(docs, models).where(f"coalesce(p_toxic, 0) < {TOXIC_FROM}").select(docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a folder and return the batches."""
+    """Apply all stages to the documents in a folder and return the batches; no documents give no batches."""
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
         path = workspace.fresh(spark, "corpus-" + name.replace(" ", "-"))

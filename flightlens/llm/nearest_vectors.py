@@ -23,9 +23,12 @@ SLACK = 1e-6  # relative; covers rounding in the bounds, never in the scores
 
 
 def whole_vectors(table: DataFrame, scale: int = 256, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
-    """vec_id and floor(scale * x) of each component; vectors that are null or hold null or non-finite components are left out."""
+    """vec_id and floor(scale * x) of each component.
+
+    Vectors that are null, have no components, or hold null or non-finite ones are left out.
+    """
     x = F.col(column)
-    sound = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    sound = (F.size(x) > 0) & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return table.where(sound & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("vec_id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("v"))
 

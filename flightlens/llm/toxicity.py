@@ -112,7 +112,8 @@ def train(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] =
     """Fit the chain on labelled documents; `labels` holds doc_id and a 0/1 column per category.
 
     Of more than `rows` labelled documents, those with the smallest hash of doc_id are used. Rows
-    with a null label or without a document are left out. Raises ValueError if none is left.
+    with a null label or without a document are left out. If none is left there is nothing to learn from,
+    and the chain is empty.
     """
     chosen = (labels.where(" and ".join(f"{c} is not null" for c in categories)).dropDuplicates(["doc_id"])
               .select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories))
@@ -130,7 +131,7 @@ def train(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] =
     joined = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")  # at most `rows` short rows
     sample = joined.select("doc_id", "text", *categories).mapInArrow(terms, schema).toArrow().sort_by("doc_id").combine_chunks()
     if not sample.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        return []
     lists = sample.column("terms").combine_chunks()
     at = np.repeat(np.arange(sample.num_rows), np.diff(lists.offsets.to_numpy()))
     return fit_chain(lists.flatten().to_numpy().astype(np.int64), at, np.column_stack([sample.column(c).to_numpy() for c in categories]))
@@ -139,9 +140,12 @@ def train(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] =
 def score(documents: DataFrame, models: list[LinearModel], categories: tuple[str, ...] = CATEGORIES) -> DataFrame:
     """All columns of documents and p_<category> double for every category.
 
-    Null and empty texts are scored as texts without words. Repeated rows get equal scores.
+    Null and empty texts are scored as texts without words. Repeated rows get equal scores. An empty chain
+    tells nothing, so its scores are null.
     """
     names = [f"p_{c}" for c in categories]
+    if not models:
+        return documents.withColumns({n: F.lit(None).cast("double") for n in names})
     telling = np.zeros(FEATURES, bool)
     for m in models:
         telling[m.terms] = True
