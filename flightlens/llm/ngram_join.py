@@ -125,7 +125,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                                              names=["shingle", "node", "n"])
 
     begin = own.mapInArrow(beginnings, "shingle long, node long, n int")
-    held = begin.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    ends = [f(F.struct("node", "n")).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
+    held = begin.groupBy("shingle").agg(*ends).where("low.node < high.node")
     shared = kept(begin.join(held, "shingle").distinct(), "shared-shingles")
 
     sizes = kept(shared.select("node", "n").distinct().join(facts.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "compared-sets")
@@ -144,16 +145,19 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 found += [(hub, others[a + 1 + i]) for i in matches(sets[a + 1: b], probe, percent)] if b > a + 1 else []
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
+    def close(shares: DataFrame) -> DataFrame:
+        """Those whose set sizes m and n are near enough."""
+        return shares.where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
+
     def able(shares: DataFrame) -> DataFrame:
         """Pairs (hub, other) whose sizes, and shingles shared in their beginnings, still allow enough overlap.
 
-        `shares` has a row for every such shingle. Shingles after a beginning can add at most their own number.
+        `shares` has a row for every such shingle, with the sizes m and n of the two sets. Shingles after a
+        beginning can add at most their own number.
         """
-        size = sizes.select("node", "n")
         rest = lambda c: F.ceil(F.col(c) * percent / 100) - 1
         need = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-        counted = shares.groupBy("hub", "other").count().join(size.toDF("hub", "m"), "hub").join(size.toDF("other", "n"), "other")
-        return counted.where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).where(F.col("count") >= need - F.greatest(rest("n"), rest("m"))).select("hub", "other")
+        return close(shares).groupBy("hub", "other", "m", "n").count().where(F.col("count") >= need - F.greatest(rest("n"), rest("m"))).select("hub", "other")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The similar ones among pairs (hub, other)."""
@@ -167,8 +171,10 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         rows = rows.repartition("hub", "share").sortWithinPartitions("hub", "share", F.asc_nulls_first("other"))
         return kept(rows.select("hub", "other", "text").mapInArrow(compare, "a long, b long"), "links")
 
-    outer = shared.select(F.col("low").alias("hub"), F.col("node").alias("other")).union(shared.select("high", "node")).where("hub <> other")
-    links = linked(able(outer))
+    beside = lambda end: shared.select(F.col(f"{end}.node").alias("hub"), F.col("node").alias("other"), F.col(f"{end}.n").alias("m"), "n")
+    outer = beside("low").union(beside("high")).where("hub <> other")
+    # A hub stands for few of the shingles that it shares, so their number tells nothing here.
+    links = linked(close(outer).select("hub", "other").distinct())
     groups = components(links)
 
     # Nodes of different groups that share enough of their beginnings; each pair is counted over all its shared shingles.
@@ -176,7 +182,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     mixed = grouped.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x < y").select("shingle")
     left = kept(grouped.join(mixed, "shingle"), "ungrouped")
     right = left.toDF("shingle", "other", "m", "theirs")
-    crossing = left.join(right, "shingle").where("own < theirs").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * percent).select(F.col("node").alias("hub"), "other")
+    crossing = left.join(right, "shingle").where("own < theirs").select(F.col("node").alias("hub"), "other", F.col("n").alias("m"), F.col("m").alias("n"))
     groups = components(links.union(linked(able(crossing))))
 
     named = facts.join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("own"))
