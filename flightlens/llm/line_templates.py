@@ -15,6 +15,7 @@ All work is in built-in column functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     line = F.btrim(F.col("line"), F.lit(" \t\n\x0b\f\r"))
     cut = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).select("doc_id", "place", line.alias("line")).where("line != ''")
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")).otherwise(F.col("line"))
-    hashed = cut.select("doc_id", "place", F.transform(F.split(masked, r"\s+"), lambda w, i: F.hash(w, i)).alias("words"))
+    # A plain split at single spaces takes far less time than one by a pattern, which few lines need.
+    uneven = reduce(lambda a, b: a | b, [F.contains("line", F.lit(x)) for x in ("  ", "\t", "\x0b", "\f", "\r")])
+    parts = F.when(uneven, F.split(masked, r"\s+")).otherwise(F.split(masked, " "))
+    hashed = cut.select("doc_id", "place", F.transform(parts, lambda w, i: F.hash(w, i)).alias("words"))
     whole = hashed.withColumn("whole", F.aggregate("words", F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(F.xxhash64(y))))
     return whole.select("doc_id", "place", "words", "whole", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"), F.xxhash64(F.size("words"), "whole").alias("template"))
 
@@ -57,7 +61,8 @@ def copies(documents: DataFrame) -> DataFrame:
     ends = [F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")]
     own = (cut.select("doc_id", F.xxhash64(piece).alias("piece"), F.size(piece).alias("n")).groupBy("piece").agg(*ends, F.sum("n").alias("n"))
            .where("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("own")))
-    total = documents.select("doc_id", F.aggregate(F.split("text", "\n"), F.lit(0), lambda n, x: n + F.when(F.trim(x) == "", 0).otherwise(F.size(F.split(F.trim(x), " ")))).alias("total")).where("total > 0")
+    count = lambda x: F.when(x == "", 0).otherwise(F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1)
+    total = documents.select("doc_id", F.aggregate(F.transform(F.split("text", "\n"), F.trim), F.lit(0), lambda n, x: n + count(x)).alias("total")).where("total > 0")
     copied = _kept(total.join(own, "doc_id", "left").where(F.coalesce("own", F.lit(0)) <= (1 - COPIED) * F.col("total")).select("doc_id"), "copied-documents")
     theirs = _kept(lines.join(copied, "doc_id").select("doc_id", F.xxhash64("line").alias("line")), "copied-lines")
     shared = theirs.groupBy("line").agg(*ends).where("doc_id < last").select("line")
