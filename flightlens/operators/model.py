@@ -35,6 +35,12 @@ VALID_RANGES = {"scheduled_dep_hour": (0, 23), "day_of_week": (0, 6), "month": (
 def training_set(flight_delays: DataFrame, flights: DataFrame, airports: DataFrame,
                  airlines: DataFrame) -> DataFrame:
     """Seven features and the departure delay per fact, with the fact's ``delay_id``."""
+    return dated_training_set(flight_delays, flights, airports, airlines).drop("dep_time_utc", "collected_at")
+
+
+def dated_training_set(flight_delays: DataFrame, flights: DataFrame, airports: DataFrame,
+                       airlines: DataFrame) -> DataFrame:
+    """The training rows with the times of their departure and of their collection."""
     f = flight_delays.where(F.col("dep_delay").isNotNull() & F.col("dep_time_utc").isNotNull()
                             & F.col("duration").isNotNull())
     dep = airports.select(F.col("airport_id").alias("dep_airport_id"), F.col("iata_code").alias("origin_airport"))
@@ -51,7 +57,7 @@ def training_set(flight_delays: DataFrame, flights: DataFrame, airports: DataFra
         TM.day_of_week_sunday0(F.col("dep_time_utc")).alias("day_of_week"),
         F.month("dep_time_utc").cast("int").alias("month"),
         F.col("duration").cast("int").alias("duration"),
-        F.col("dep_delay").cast("int").alias("dep_delay"))
+        F.col("dep_delay").cast("int").alias("dep_delay"), "dep_time_utc", "collected_at")
 
 
 def require_rows(df: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> None:

@@ -167,12 +167,44 @@ def collection_counts(responses: DataFrame) -> DataFrame:
     """
     per_seq = (record_counts(responses.where(F.col("endpoint").isin(*FEEDS)))
                .groupBy("endpoint", "request_code", "seq").agg(F.max("n").alias("n")))
-    return (per_seq.groupBy("endpoint", "request_code")
+    return hub_counts(per_seq)
+
+
+def hub_counts(counted: DataFrame) -> DataFrame:
+    """Responses, records and empty responses per feed and hub, from one row per response."""
+    return (counted.groupBy("endpoint", "request_code")
             .agg(F.count("*").alias("n_responses"),
                  F.sum("n").alias("n_records"),
                  F.count_if(F.col("n") == 0).alias("n_empty")))
 
 
+def add_counts(current: DataFrame, counted: DataFrame) -> DataFrame:
+    """Current counts per feed and hub, increased by those of further responses."""
+    return (current.unionByName(hub_counts(counted)).groupBy("endpoint", "request_code")
+            .agg(*(F.sum(c).alias(c) for c in ("n_responses", "n_records", "n_empty"))))
+
+
+def _seq_word() -> Column:
+    """The number of the 64-bit word that holds a response's bit."""
+    return F.shiftright("seq", 6)
+
+
+def _seq_bit() -> Column:
+    return F.expr("shiftleft(1L, cast(seq & 63 AS int))")
+
+
+def mark_seen(seen: DataFrame, responses: DataFrame) -> DataFrame:
+    """Response numbers seen so far, one bit each and 64 to a row, with those of further responses set too."""
+    marks = responses.groupBy(_seq_word().alias("word")).agg(F.bit_or(_seq_bit()).alias("bits"))
+    return seen.unionByName(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
+def not_seen(responses: DataFrame, seen: DataFrame) -> DataFrame:
+    """The responses whose numbers are not marked as seen."""
+    marked = responses.withColumn("word", _seq_word()).join(seen, "word", "left")
+    return marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(_seq_bit()) == 0).select(responses.columns)
+
+
 def discover_airlines(responses: DataFrame) -> DataFrame:
     """Cleaned two-character airline codes seen on flight and delay feed records."""
     r = unwrap_variants(responses).where(F.col("endpoint").isin(*FEEDS))

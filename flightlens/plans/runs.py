@@ -477,6 +477,12 @@ def train_delay_model(spark, folder):
     return TR.train_and_save(spark, _warehouse(spark, folder), _model_path(spark, folder))
 
 
+def backtest_delay_model(spark, folder):
+    """Errors of the delay model month by month, each trained on what was known before."""
+    t = _warehouse(spark, folder)
+    return TR.backtest(M.dated_training_set(t["flight_delays"], t["flights"], t["airports"], t["airlines"]))
+
+
 def save_load_model(spark, folder):
     path = _saved_model(spark, folder)
     loaded = MS.load_model(spark, path)

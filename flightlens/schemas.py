@@ -155,6 +155,17 @@ ALL_TABLES = {
     "quarantine": QUARANTINE,
 }
 
+# Running counts of the response log, and which response numbers they cover:
+# bit i of a word stands for number 64 * word + i.
+COLLECTION_COUNTS = T.StructType([
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("request_code", T.StringType()),
+    T.StructField("n_responses", T.LongType()),
+    T.StructField("n_records", T.LongType()),
+    T.StructField("n_empty", T.LongType()),
+])
+SEEN_RESPONSES = T.StructType([T.StructField("word", T.LongType()), T.StructField("bits", T.LongType())])
+
 # Model features in the order the encoder lays them out.
 FEATURES = [
     "airline", "origin_airport", "destination_airport",
@@ -173,4 +184,6 @@ STORED_TABLES = {
     "airlines_raw": LOOKUP_RAW_STORED,
     "airports": T.StructType(AIRPORTS.fields + MEMBER_ORDERS),
     "airlines": T.StructType(AIRLINES.fields + MEMBER_ORDERS),
+    "collection_counts": COLLECTION_COUNTS,
+    "seen_responses": SEEN_RESPONSES,
 }

@@ -9,8 +9,9 @@ such as `stream:7` for a stream's seventh batch, so a replayed batch can
 tell it already committed; of tags alike up to the last colon the latest is kept.
 
 Large tables are partitioned: raw feed documents by the departure day in
-their key, or by flight where there is none; facts by departure date, and
-flights by a hash of their code.  A write may replace only some partitions
+their key, or by flight where there is none; facts by departure date,
+flights by a hash of their code, and the marks of counted responses by
+ranges of their numbers.  A write may replace only some partitions
 of such a table; the others carry over from the previous version, so a
 batch of recent records rewrites recent days and not the whole history.  A full write replaces the table.  The store assumes one
 writer at a time.
@@ -59,12 +60,18 @@ def departure_date(dep_time: Column) -> Column:
     return F.coalesce(F.date_format(dep_time, "yyyy-MM-dd"), F.lit(NO_DAY))
 
 
+def number_block(word: Column) -> Column:
+    """Partition value of the marks of seen response numbers: blocks of 2**18 words, some 17 million numbers."""
+    return F.shiftright(word, 18).cast("string")
+
+
 # Partition column and how to derive it, per partitioned table.
 PARTITIONS = {
     "delays_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"), F.col("flight_iata"))),
     "flights_raw": ("dep_day", lambda df: departure_day(F.col("dep_time_utc"), F.col("flight_iata"))),
     "flights": ("bucket", lambda df: flight_bucket(F.col("flight_iata"))),
     "flight_delays": ("dep_date", lambda df: departure_date(F.col("dep_time_utc"))),
+    "seen_responses": ("block", lambda df: number_block(F.col("word"))),
 }
 
 

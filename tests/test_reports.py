@@ -121,3 +121,48 @@ def test_matches_sql_statement(spark, folder, name, sql, build):
     for n in WAREHOUSE:
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM read_parquet('{os.path.join(folder, n)}.parquet')")
     assert _canon(got) == _canon(con.sql(sql).fetchall())
+
+
+@pytest.fixture(scope="module")
+def summary(spark):
+    """A made-up pair summary with ties, and with an airport that has no name."""
+    return spark.createDataFrame(
+        [("CDG", "Paris CDG", "AF", "Air France", 3, 20.0), ("CDG", "Paris CDG", "BA", "British Airways", 1, 60.0),
+         ("LHR", "London LHR", "AF", "Air France", 2, 60.0), ("XXX", None, "U2", "easyJet", 4, 90.0),
+         ("AMS", "Schiphol", "BA", "British Airways", 5, 40.0)],
+        "airport string, airport_name string, airline string, airline_name string, nb_vols long, avg_delay double")
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_labels_search_and_bounds(summary):
+    labelled = P.label_pairs(summary)
+    assert labelled.columns == ["airport", "airline", "airport_label", "airline_label", "nb_vols", "avg_delay"]
+    assert set(_rows(labelled)) == {
+        ("CDG", "AF", "Paris CDG (CDG)", "Air France (AF)", 3, 20.0),
+        ("CDG", "BA", "Paris CDG (CDG)", "British Airways (BA)", 1, 60.0),
+        ("LHR", "AF", "London LHR (LHR)", "Air France (AF)", 2, 60.0),
+        ("XXX", "U2", None, "easyJet (U2)", 4, 90.0),
+        ("AMS", "BA", "Schiphol (AMS)", "British Airways (BA)", 5, 40.0)}
+    assert sorted(_rows(P.search_airlines(labelled, "AIR"))) == [("Air France (AF)",), ("British Airways (BA)",)]
+    assert _rows(P.search_airlines(labelled, "(u2)")) == [("easyJet (U2)",)]
+    assert len(_rows(P.search_airlines(labelled))) == 3 and _rows(P.search_airlines(labelled, "%")) == []
+    assert _rows(P.delay_bounds(summary)) == [(20.0, 90.0)]
+    assert _rows(P.delay_bounds(summary.limit(0))) == [(None, None)]
+
+
+def test_filter_options(summary):
+    assert sorted(_rows(P.filter_options(summary))) == [
+        ("airline_code", "AF"), ("airline_code", "BA"), ("airline_code", "U2"),
+        ("airline_label", "Air France (AF)"), ("airline_label", "British Airways (BA)"), ("airline_label", "easyJet (U2)"),
+        ("airport_code", "AMS"), ("airport_code", "CDG"), ("airport_code", "LHR"), ("airport_code", "XXX"),
+        ("airport_label", "London LHR (LHR)"), ("airport_label", "Paris CDG (CDG)"), ("airport_label", "Schiphol (AMS)")]
+
+
+def test_rankings_break_ties_by_code(summary):
+    pairs = P.default_pairs(summary)  # leaves out the airport without a name
+    assert _rows(P.worst_pairs(pairs, 3)) == [(1, "CDG", "BA", 1, 60.0), (2, "LHR", "AF", 2, 60.0), (3, "AMS", "BA", 5, 40.0)]
+    assert _rows(P.rank_airports(pairs).orderBy("rank")) == [(1, "LHR", 60.0, 2), (2, "AMS", 40.0, 5), (3, "CDG", 40.0, 4)]
+    assert _rows(P.rank_airlines(pairs).orderBy("rank")) == [(1, "BA", 50.0, 6), (2, "AF", 40.0, 5)]
