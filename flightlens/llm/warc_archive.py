@@ -24,13 +24,14 @@ RECORDS_PER_FILE = 2000  # keeps an archive small enough for one task to hold
 OPENING = re.compile(rb"(?:\A|(?<=\r\n))WARC/1\.[01]\r\n")
 FIELD = re.compile(rb"^([!-9;-~]+):[ \t]*(.*?)[ \t]*$", re.M)
 BETWEEN = b"\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the standard's name for such revisits
 
 
 def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """One record per row of pages (page_id, url, html) under `folder`, which must not exist yet.
 
     Of rows with equal payloads of at least MIN_SHARED_BYTES bytes, the one with the largest page_id
-    is a response and the others revisit it. Null html counts as empty, a null url as an empty one.
+    is a response and the others revisit it. All records are dated at the time of writing. Null html counts as empty, a null url as an empty one.
     Page ids must be unique and not null. Other columns are ignored.
     """
     text = F.coalesce("html", F.lit(""))
@@ -44,14 +45,17 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
     record = page.join(pages.sparkSession.read.parquet(revisits), "page_id", "left")
     seen = F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     record.select(F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(seen, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.format_string("<urn:page:%d>", "page_id")),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace("url", "[\r\n]+", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         line("X-Payload-Length", F.col("size")),
-        F.when(seen, line("WARC-Refers-To", F.format_string("<urn:page:%d>", "refers_to"))).otherwise(""),
+        F.when(seen, F.concat(line("WARC-Refers-To", F.format_string("<urn:page:%d>", "refers_to")),
+                              line("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.when(seen, F.lit(0)).otherwise(F.col("size"))),
         F.lit("\r\n"), F.when(seen, "").otherwise(F.col("payload")),

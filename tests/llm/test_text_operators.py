@@ -1,5 +1,6 @@
 """Text operators on small made-up rows against plain versions, exact round trips and held-out labels."""
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -118,6 +119,12 @@ def test_archives_round_trip_and_ignore_quoted_records(spark):
         assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         assert (rows[i].record_type, rows[i].refers_to) == (("revisit", 8) if i in (1, 5) else ("response", None))
         assert rows[i].payload == (b"" if i in (1, 5) else data)
+    files = spark.read.format("binaryFile").load(folder).select("content").collect()
+    headers = [fields for f in files for fields, _ in warc_archive.records(bytes(f.content))]
+    assert len(headers) == len(html) and all({"warc-type", "warc-record-id", "warc-date", "content-length"} <= h.keys() for h in headers)
+    written = [dt.datetime.strptime(h["warc-date"], "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc) for h in headers]
+    assert all(abs(dt.datetime.now(dt.timezone.utc) - t) < dt.timedelta(minutes=10) for t in written)
+    assert all(("warc-profile" in h) == (h["warc-type"] == "revisit") for h in headers)
 
 
 def test_nearest_vectors_equal_brute_force(spark):
