@@ -17,7 +17,10 @@ PASSAGE_BYTES = 200  # passages of more than 50 words are hardly ever shorter
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier chain, fitted on the labelled ones, does not find toxic; all, if none is labelled."""
-    models = toxicity.train(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    if labels.isEmpty():
+        return docs
+    models = toxicity.train(docs, labels)
     return toxicity.score(docs, models).where(f"coalesce(p_toxic, 0) < {TOXIC_FROM}").select(docs.columns)
 
 
