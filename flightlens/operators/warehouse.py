@@ -85,10 +85,13 @@ def prepare_delays(delays_raw: DataFrame) -> DataFrame:
     integers (``*_wide`` keep 32-bit overflow visible), ``outcome``,
     ``reason``, ``collected_at``, ``hub`` and the record order ``ord``.
     """
-    p = F.try_parse_json("payload")
+    # All fields are taken from a document in one go, and each delay is chosen before it is converted.
+    p = V.fields(F.try_parse_json("payload"), ["flight_iata", "dep_time_utc", *STRING_FIELDS, *VALUE_FIELDS])
     d = delays_raw.select("flight_iata", "dep_time_utc", "payload", p.alias("p"),
                           F.col("meta.collected_at").alias("collected_at"), F.col("meta.airport").alias("hub"))
-    fld = lambda f: V.field("p", f)
+    fld = lambda f: F.col(f"p.{f}")
+    d = d.select("*", *[F.when(fld(main).isNotNull() & ~V.is_json_null(fld(main)), fld(main)).otherwise(fld(alt)).alias(f"v_{main}")
+                        for main, alt in DELAY_SPELLINGS.items()])
     cols = [F.col("flight_iata"), F.col("dep_time_utc"), F.col("payload"), F.col("collected_at"), F.col("hub")]
     # Strings as stored, for length checks and codes.
     for f in ["flight_iata", "flight_icao", "flight_number", "airline_iata", "airline_icao",
@@ -100,10 +103,8 @@ def prepare_delays(delays_raw: DataFrame) -> DataFrame:
     cols.append(dep.alias("v_dep_time"))
     for f in TIME_FIELDS:
         cols.append(fld(f).alias(f"v_{f}"))
-    for main, alt in DELAY_SPELLINGS.items():
-        m = fld(main)
-        chosen = F.when(m.isNotNull() & ~V.is_json_null(m), m).otherwise(fld(alt))
-        cols.append(V.lenient_int_wide(chosen).alias(f"{main}_wide"))
+    for main in DELAY_SPELLINGS:
+        cols.append(V.lenient_int_wide(f"v_{main}").alias(f"{main}_wide"))
     cols.append(V.lenient_int_wide(fld("duration")).alias("duration_wide"))
     t = d.select(*cols)
 

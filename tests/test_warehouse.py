@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens import schemas as S
+from flightlens.functions import variants as V
 from flightlens.operators import warehouse as W
 from flightlens.plans import load as L
 from flightlens.plans import workspace as WS
@@ -58,6 +59,13 @@ def test_integers_of_any_length_show_as_overflow(spark, value):
     assert df.select(V.outside_int32(V.lenient_int_wide(F.parse_json("v"))).alias("x")).first().x
 
 
+def test_fields_are_taken_from_objects_only(spark):
+    texts = ['{"a": 1, "c": {"a": 2}}', '{"b": "x", "a": null}', '[{"a": 1}]', '7', None]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", V.fields(F.try_parse_json("t"), ["a", "b"]).alias("f"))
+    found = df.select("i", F.to_json("f.a"), F.to_json("f.b"), F.is_variant_null("f.a")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in found] == [("1", None, False), ("null", '"x"', True)] + 3 * [(None, None, False)]
+
+
 def test_delay_spelling_precedence(spark):
     # Made-up delay documents for the test: 0 stays 0, null falls back, junk gives NULL.
     rows = []
