@@ -59,6 +59,22 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert ngram_join.near_duplicates(none).count() == 0
 
 
+def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(8)  # made-up copies of one text with up to six words changed
+    rows = []
+    for i in range(600):
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(150), i % 7):
+            words[k] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    fresh, paths = workspace.fresh, []
+    monkeypatch.setattr(workspace, "fresh", lambda spark, name: paths.append((name, fresh(spark, name))) or paths[-1][1])
+    monkeypatch.setattr(ngram_join, "VOICES", 8)
+    assert by_id(ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == plain.near_components(rows)
+    compared = sum(spark.read.parquet(path).count() for name, path in paths if name == "pairs")
+    assert compared < 10_000
+
+
 def test_prefix_tree_finds_what_set_operations_find():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 10**6, 700)).astype(np.uint64)
